@@ -105,3 +105,13 @@ class TableStore:
             w = w.partitionBy(*partition_by)
         w.parquet(self._path(name, self._next(name), True))
         return self.read(name)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Eagerly checkpoint ``df`` into the shared checkpoint folder, cutting its lineage.
+
+    Used for small tables that many later steps reuse (model tables, price stages, run-level facts),
+    so plans stay small and a lost executor does not recompute the chain from the raw feeds.
+    """
+    shared_work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
