@@ -51,6 +51,9 @@ MARKETPLACE_SKU_RULES = ORDER_SKU_RULES + [
     (r"^GM-", "GK-"),
 ]
 
+# Orders are kept only for SIM ids with this prefix (89 is the telecom industry prefix of every SIM id).
+SIM_ID_PREFIX = "89"
+
 # Order SKUs are kept only with one of these prefixes.
 VALID_ORDER_SKU_PREFIXES = ["GK-", "GM-GK-", "TU-GK", "MM-GK", "WG-", "SM-"]
 

@@ -123,7 +123,7 @@ def clean_orders(
     raw: DataFrame,
     sku_rules: Sequence[tuple[str, str]] = config.ORDER_SKU_RULES,
     valid_prefixes: Sequence[str] = config.VALID_ORDER_SKU_PREFIXES,
-    id_prefix: str = "898",
+    id_prefix: str = config.SIM_ID_PREFIX,
     key: Sequence[str] = ("sim_id",),
 ) -> DataFrame:
     """One typed order per SIM from the order export.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamledger import config
-from roamledger.functions import round_half_up_decimal
+from roamledger.functions import digits_only, round_half_up_decimal
 
 
 def _null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -122,8 +122,9 @@ def update_backlog(backlog: DataFrame | None, unmatched: DataFrame, facts: DataF
     new = unmatched.filter(F.col("reason").isin(OPEN_REASONS)).withColumn("resolved", F.lit(False))
     new = new.select(*BACKLOG_COLUMNS)
     merged = append_new(backlog, new, ["invoice", "sim_id"])
-    costed = facts.filter(F.col("cost_cny").isNotNull()).select("sim_id", "sku").distinct()
+    costed = facts.filter(F.col("cost_cny").isNotNull()).select(
+        F.col("sim_id").alias("_sim"), F.col("sku").alias("_sku")).distinct()
     costed = costed.withColumn("_hit", F.lit(True))
-    j = merged.join(costed, ["sim_id", "sku"], "left")
+    j = merged.join(costed, (digits_only("sim_id") == F.col("_sim")) & (F.col("sku") == F.col("_sku")), "left")
     resolve = (~F.col("resolved")) & F.col("reason").isin(OPEN_REASONS) & F.coalesce(F.col("_hit"), F.lit(False))
     return j.withColumn("resolved", F.col("resolved") | resolve).select(*BACKLOG_COLUMNS)

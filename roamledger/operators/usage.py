@@ -34,7 +34,7 @@ def _bucket(date_col, bucket_days: int):
     return F.floor(F.unix_date(date_col) / F.lit(bucket_days)).cast("long")
 
 
-def attribute_usage(usage: DataFrame, intervals: DataFrame, bucket_days: int = 7) -> DataFrame:
+def attribute_usage(usage: DataFrame, intervals: DataFrame, bucket_days: int = 7, by_date: bool = False) -> DataFrame:
     """Interval join: each reading goes to every interval of its SIM with ``start <= ts <= end``.
 
     The equi-key is (sim_id, time bucket) rather than sim_id alone: each interval is replicated to
@@ -42,11 +42,14 @@ def attribute_usage(usage: DataFrame, intervals: DataFrame, bucket_days: int = 7
     a pair is produced once. This spreads a heavy SIM's readings over many join partitions instead
     of one (AQE's skew-join split then handles any bucket that is still large). Readings outside
     every interval are dropped; intervals with a missing end, or ending before they start, match
-    nothing.
+    nothing. With ``by_date`` the reading's date is compared with the interval's start and end dates
+    instead of the reading's time (the grain the order area breakdown uses).
     """
-    iv = intervals.filter(
-        F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull() & (F.col("end_ts") >= F.col("start_ts"))
-    )
+    if by_date:
+        valid = F.to_date("end_ts") >= F.to_date("start_ts")
+    else:
+        valid = F.col("end_ts") >= F.col("start_ts")
+    iv = intervals.filter(F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull() & valid)
     iv = iv.withColumn(
         "_bucket",
         F.explode(F.sequence(_bucket(F.to_date("start_ts"), bucket_days), _bucket(F.to_date("end_ts"), bucket_days))),
@@ -56,9 +59,11 @@ def attribute_usage(usage: DataFrame, intervals: DataFrame, bucket_days: int = 7
     u = usage.select("sim_id", "area", "ts", "usage_date", "usage_mb").withColumn(
         "_bucket", _bucket(F.col("usage_date"), bucket_days)
     )
-    j = u.join(iv, ["sim_id", "_bucket"], "inner").filter(
-        (F.col("ts") >= F.col("_iv_start_ts")) & (F.col("ts") <= F.col("_iv_end_ts"))
-    )
+    if by_date:
+        inside = (F.col("usage_date") >= F.to_date("_iv_start_ts")) & (F.col("usage_date") <= F.to_date("_iv_end_ts"))
+    else:
+        inside = (F.col("ts") >= F.col("_iv_start_ts")) & (F.col("ts") <= F.col("_iv_end_ts"))
+    j = u.join(iv, ["sim_id", "_bucket"], "inner").filter(inside)
     return j.select(
         "sim_id",
         *[F.col(f"_iv_{c}").alias(c) for c in iv_cols],
