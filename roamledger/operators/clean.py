@@ -145,8 +145,8 @@ def clean_orders(
         "row_no",
     )
     is_shop = F.lower(F.col("channel")).contains("shopify")
-    inv_rows = t.groupBy("invoice").agg(F.count(F.lit(1)).alias("_inv_rows"))
-    t = t.join(inv_rows, t["invoice"].eqNullSafe(inv_rows["invoice"]), "left").drop(inv_rows["invoice"])
+    inv_rows = t.groupBy(F.col("invoice").alias("_inv")).agg(F.count(F.lit(1)).alias("_inv_rows"))
+    t = t.join(inv_rows, F.col("invoice").eqNullSafe(F.col("_inv")), "left").drop("_inv")
     t = t.withColumn("shop_rows", F.when(is_shop, F.col("_inv_rows"))).drop("_inv_rows")
     done_first = F.when(F.col("status") == "DONE", 0).otherwise(1)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")

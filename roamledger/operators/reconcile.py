@@ -86,11 +86,11 @@ def allocate_order_total(orders: DataFrame, price_col: str = "price") -> DataFra
     shop = _has("channel", "shopify")
     g = (
         orders.filter(shop)
-        .groupBy("invoice", "sku")
+        .groupBy(F.col("invoice").alias("_inv"), F.col("sku").alias("_sku"))
         .agg(F.max(price_col).alias("_max"), F.count(F.lit(1)).alias("_n"))
     )
-    j = orders.join(g, [orders["invoice"].eqNullSafe(g["invoice"]), orders["sku"].eqNullSafe(g["sku"])], "left")
-    j = j.drop(g["invoice"]).drop(g["sku"])
+    on = F.col("invoice").eqNullSafe(F.col("_inv")) & F.col("sku").eqNullSafe(F.col("_sku"))
+    j = orders.join(g, on, "left").drop("_inv", "_sku")
     unit = round_half_even(F.col("_max") / F.coalesce(F.col("shop_rows"), F.col("_n")).cast("double"), 0)
     return j.withColumn(price_col, F.when(shop, unit).otherwise(F.col(price_col))).drop("_max", "_n")
 
