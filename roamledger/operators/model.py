@@ -302,8 +302,9 @@ def isotonic_scores(blended: DataFrame, grid: DataFrame) -> DataFrame:
     j = j.withColumn("y", F.col("score") * sign).withColumn("cum", F.sum("y").over(w))
     per = j.groupBy("dest", "quota").agg(
         F.sort_array(F.collect_list(F.struct("days", "sku", "y", "cum"))).alias("pts"))
+    # zip each point with its fitted value and explode once, so the fit is evaluated once per ladder
     per = per.withColumn("fit", isotonic_fit(F.col("pts")))
-    z = per.select("dest", "quota", F.posexplode("pts").alias("i", "p"), "fit")
+    z = per.select("dest", "quota", F.explode(F.arrays_zip("pts", "fit")).alias("z"))
     sign2 = F.when(is_fixed_token(F.col("quota")), F.lit(1.0)).otherwise(F.lit(-1.0))
-    return z.select(F.col("p.sku").alias("sku"), "dest", F.col("p.days").alias("days"), "quota",
-                    (F.get(F.col("fit"), F.col("i")) * sign2).alias("score"))
+    return z.select(F.col("z.pts.sku").alias("sku"), "dest", F.col("z.pts.days").alias("days"), "quota",
+                    (F.col("z.fit") * sign2).alias("score"))

@@ -20,7 +20,8 @@ class Scoring:
 
     @cached_property
     def model_input(self) -> DataFrame:
-        return model.model_input(self.led.facts, self.led.catalog)
+        # checkpointed once: every model table below starts from it, so the usage chain runs once
+        return checkpointed(model.model_input(self.led.facts, self.led.catalog))
 
     @cached_property
     def calibration(self) -> DataFrame:

@@ -14,6 +14,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v(\d{6})(d?)$")
@@ -114,4 +115,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
     so plans stay small and a lost executor does not recompute the chain from the raw feeds.
     """
     shared_work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # persisted first: otherwise writing the checkpoint recomputes the plan a second time
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
