@@ -17,7 +17,7 @@ from roamledger.operators import clean, dimensions, reconcile, usage
 from roamledger.operators.incremental import update_backlog
 from roamledger.plans.ledger import Ledger
 from roamledger.sources.sinks import write_bundle
-from roamledger.sources.store import TableStore, new_run_dir
+from roamledger.sources.store import TableStore, checkpointed, new_run_dir
 from roamledger.sources.tables import Tables
 
 
@@ -75,7 +75,8 @@ class MarginRun:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return self.led.costed_facts
+        # one row per subscription: materialised once so matching, diagnostics and backlog reuse it
+        return checkpointed(self.led.costed_facts)
 
     @cached_property
     def open_skus(self) -> DataFrame:

@@ -14,7 +14,7 @@ from roamledger.operators import clean, pricing, reconcile, reports
 from roamledger.operators.incremental import backfill_cost, cost_coverage, repair_upsert, revalue
 from roamledger.plans.ledger import Ledger
 from roamledger.sources.sinks import write_bundle
-from roamledger.sources.store import TableStore, new_run_dir
+from roamledger.sources.store import TableStore, checkpointed, new_run_dir
 from roamledger.sources.tables import Tables
 
 AS_OF = "2026-03-01"
@@ -29,7 +29,8 @@ class Reporting:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return self.led.facts.join(self.led.cost, ["sim_id", "start_ts"], "left")
+        # one row per subscription: materialised once, every report starts from it
+        return checkpointed(self.led.facts.join(self.led.cost, ["sim_id", "start_ts"], "left"))
 
     @cached_property
     def segmented(self) -> DataFrame:
