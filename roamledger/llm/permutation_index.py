@@ -88,10 +88,12 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "v
     blocked = asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(
         F.collect_list("id").alias("id"), F.flatten(F.collect_list("x")).alias("x"))
 
-    index = distinct.withColumn("shard", F.pmod("same", F.lit(shards)))
+    index = distinct.withColumn("shard", F.pmod("same", F.lit(shards)).cast("int"))
     tasks = blocked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
 
     def find(_, part: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
+        if part.empty or blocks.empty:
+            return pd.DataFrame(columns=["query_id", id_col, "score"])
         ids = part.ids.to_numpy()
         x = np.stack(part.x.to_numpy())
         single, longest = x.astype(np.float32), np.linalg.norm(x, axis=1).max()
