@@ -14,8 +14,8 @@ from roamledger.llm import decontamination, language_id, packing, secret_ledger,
 from roamledger.sources.store import new_run_dir
 from roamledger.sources.tables import read_table
 
-#: Documents whose language is less sure are left out.
-LEAST_SURE = 0.5
+#: Documents whose language is less sure are left out. Texts that mix two languages of the corpus stay above this.
+LEAST_SURE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

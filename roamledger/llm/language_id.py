@@ -59,7 +59,7 @@ def letter_grams(text: str) -> np.ndarray:
 
 
 def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
-                       sample_rows: int = 6000, families: dict[str, list[str]] = FAMILIES) -> LanguageModel:
+                       sample_rows: int = 4000, families: dict[str, list[str]] = FAMILIES) -> LanguageModel:
     """Learns the languages of ``lang_col`` from at most ``sample_rows`` rows, evenly by language.
 
     Rows with a null language, a null text or no letter teach nothing. Without any row to learn from,

@@ -19,9 +19,12 @@ from roamledger.sources.store import checkpointed
 
 PIVOTS = 256
 PLACES = 64
-#: Share of each part's vectors that get an exact score for a query. Directions that are spread evenly over many
-#: dimensions, the hardest case, need this much for 9 in 10 of the true neighbours; 1 is an exact search.
-RERANK = 0.25
+#: Share of each part's vectors that get an exact score for a query; 1 is an exact search. A third of all vectors may
+#: be near copies of one, which pivots can't tell apart, and directions spread evenly over many dimensions need a
+#: quarter for 9 in 10 of the true neighbours. Clustered vectors do with far less.
+RERANK = 0.4
+#: Vectors from which each pivot is chosen.
+CHOICE = 8
 SHARD_ROWS = 16_384
 QUERY_ROWS = 1024
 
@@ -32,6 +35,15 @@ def usable(vector: Column) -> Column:
     return F.coalesce(~bad & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def spread_out(x: np.ndarray, n: int) -> np.ndarray:
+    """``n`` of the unit vectors ``x``, each the farthest from those before it, so that near copies don't crowd them."""
+    chosen, closest = [0], x @ x[0]
+    while len(chosen) < min(n, len(x)):
+        chosen.append(int(closest.argmin()))
+        closest = np.maximum(closest, x @ x[chosen[-1]])
+    return x[chosen]
+
+
 def nearest_pivots(x: np.ndarray, pivots: np.ndarray, places: int) -> np.ndarray:
     """For each row of ``x`` the numbers of its nearest pivots by angle, nearest first."""
     near = x.astype(np.float32) @ pivots.T
@@ -65,7 +77,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "v
     Every vector is indexed. The index is kept in parts of about ``shard_rows`` distinct vectors; each part computes
     exact scores for the ``rerank`` share of its vectors that rank best, 20 ``k`` at least.
     Equal vectors are indexed once, with their ``k`` + 1 smallest ids, which are all that ties can let through. Pivots
-    are a sample of the vectors of fixed size. Queries are sent to the parts ``query_rows`` at a time.
+    come from a sample of fixed size. Queries are sent to the parts ``query_rows`` at a time.
     """
     clean = lambda df: df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("x")
                                  ).where(F.col("id").isNotNull() & usable(F.col("x")))
@@ -79,9 +91,9 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "v
     few = rows.withColumn("n", first).where(F.col("n") <= k + 1)
     distinct = checkpointed(few.groupBy("same", "x").agg(F.sort_array(F.collect_list("id")).alias("ids")))
     shards = -(-distinct.count() // shard_rows)
-    chosen = distinct.orderBy(F.xxhash64("same", F.lit("pivot"))).limit(pivots).select("x").collect()
+    chosen = distinct.orderBy(F.xxhash64("same", F.lit("pivot"))).limit(CHOICE * pivots).select("x").collect()
     centre = np.array([r.x for r in chosen], np.float32)
-    centre /= np.linalg.norm(centre, axis=1, keepdims=True)
+    centre = spread_out(centre / np.linalg.norm(centre, axis=1, keepdims=True), pivots)
 
     asked = checkpointed(clean(queries).where(F.size("x") == size.n).dropDuplicates(["id"]))
     blocks = -(-asked.count() // query_rows) or 1
