@@ -219,18 +219,6 @@ def clean_tokopedia_settlements(
     return first_per_key(t, ["invoice", "sku"]).select("invoice", "sku", "revenue")
 
 
-def clean_manual_prices(raw: DataFrame) -> DataFrame:
-    """Reviewer sheet: trimmed ids; an empty, null or unreadable final price means not yet reviewed."""
-    return raw.select(
-        strip_text("invoice").alias("invoice"),
-        strip_text("sim_id").alias("sim_id"),
-        to_number(strip_text("final_price")).alias("final_price"),
-        "note",
-        "source_file",
-        "row_no",
-    )
-
-
 def filter_period(df: DataFrame, start=None, end=None, ts_col: str = "order_ts") -> DataFrame:
     """Inclusive order-date bounds; the end bound is midnight of the end day, null times fail any bound."""
     cond = F.lit(True)

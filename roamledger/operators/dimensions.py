@@ -27,7 +27,7 @@ RE_FIXED_GB_TOKEN = r"(\d+)\s*GB"
 RE_FIXED_GB_AMOUNT = r"(\d+\.?\d*)\s*GB"
 RE_BARE_MB = r"(\d+)\s*MB"
 RE_DAILY_CAP = r"\d+\.?\d*\s*(GB|MB)/DAYS?"
-RE_DAYS_LABEL = r"(?i)\d+\s*DAYS?"
+RE_DAYS_LABEL = r"(?i)\d+\s*DAYS"
 
 
 def _extract(c: Column, pattern: str, group: int = 1) -> Column:

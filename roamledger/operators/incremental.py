@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roamledger import config
 from roamledger.functions import digits_only, round_half_up_decimal
+from roamledger.operators.model import join_null_safe
 
 
 def _null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -22,8 +23,7 @@ def new_rows(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
     """Batch rows whose key (nulls equal) is not stored yet.
 
     ``prune_keys`` are extra plain-equality keys implied by the key (such as the usage date of a
-    reading time); on a table partitioned by them the anti join only scans the partitions the batch
-    touches (dynamic partition pruning).
+    reading time).
     """
     if target is None:
         return batch
@@ -35,6 +35,18 @@ def new_rows(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
     return batch.join(stored, cond, "left_anti")
 
 
+def partitions_of(target: DataFrame | None, batch: DataFrame, column: str) -> DataFrame | None:
+    """The stored rows whose partition ``column`` (a date) has a value that occurs in ``batch``.
+
+    The dates of a batch, at most one for each day of its history, become a filter on the table's partitions,
+    so nothing else of the table is read.
+    """
+    if target is None:
+        return None
+    dates = sorted(r[0] for r in batch.select(column).distinct().collect() if r[0] is not None)
+    return target.filter(F.col(column).isin(dates) if dates else F.lit(False))
+
+
 def append_new(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Next state of a table: stored rows plus batch rows with unseen keys (nulls equal); stored rows win.
 
@@ -57,7 +69,7 @@ def repair_upsert(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str
     """
     keys = list(keys)
     cols = keys + list(columns)
-    w = Window.partitionBy(*keys).orderBy(F.col("package").asc_nulls_last(), *[F.col(c) for c in columns[1:]])
+    w = Window.partitionBy(*keys).orderBy(F.col("package").asc_nulls_last(), *[F.col(c) for c in columns if c != "package"])
     b = batch.select(*cols).withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
     if stored is None:
         return b
@@ -95,7 +107,7 @@ def revalue(facts: DataFrame, fx: float = config.FX_IDR_PER_CNY, tolerance: floa
 def backfill_cost(facts: DataFrame, costs: DataFrame, keys: Sequence[str] = ("sim_id", "start_ts")) -> DataFrame:
     """Overwrite fact costs with freshly computed ones; facts without a computed cost keep theirs."""
     c = costs.select(*keys, F.col("cost_cny").alias("_cny"), F.col("cost_idr").alias("_idr"))
-    j = facts.join(c, list(keys), "left")
+    j = join_null_safe(facts, c, keys)
     has = F.col("_cny").isNotNull() | F.col("_idr").isNotNull()
     return j.withColumn("cost_cny", F.when(has, F.col("_cny")).otherwise(F.col("cost_cny"))).withColumn(
         "cost_idr", F.when(has, F.col("_idr")).otherwise(F.col("cost_idr"))
@@ -105,7 +117,7 @@ def backfill_cost(facts: DataFrame, costs: DataFrame, keys: Sequence[str] = ("si
 def cost_coverage(facts: DataFrame) -> DataFrame:
     """All rows, rows with cost_idr > 0, and rows with cost_idr 0 or null."""
     return facts.agg(
-        F.count(F.lit(1)).alias("rows"),
+        F.count(F.lit(1)).alias("facts"),
         F.count_if(F.col("cost_idr") > 0).alias("costed"),
         F.count_if(F.coalesce(F.col("cost_idr"), F.lit(0.0)) == 0).alias("zero_cost"),
     )

@@ -59,23 +59,23 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(r, cond, how).drop(*[f"_k_{k}" for k in keys])
 
 
-def package_scores(mf: DataFrame, shrink_sims: int = config.SHRINK_SIMS, approx: bool = False,
-                   accuracy: int = 10000) -> DataFrame:
+def package_scores(mf: DataFrame, shrink_sims: int = config.SHRINK_SIMS, counted: bool = False) -> DataFrame:
     """Per package: P50 and P75 ratio shrunk toward the (days, quota) cohort, and the blended score.
 
     ``w = min(1, sims / shrink_sims)``; ``p = w * own + (1 - w) * cohort``; score = 0.6 p50 + 0.4 p75.
-    Exact percentiles keep one counter per distinct ratio (ratios have two decimals and a cap, so at
-    most a few hundred values). ``approx=True`` uses percentile_approx instead (bounded-size sketch).
+    With ``counted``, rows are first counted by ratio. Ratios have two decimals and a cap, so at most a few
+    hundred counts per group reach the percentiles: the form for very large fact tables.
     """
-    def pct(c):
-        if approx:
-            return F.percentile_approx(c, F.array(F.lit(0.5), F.lit(0.75)), accuracy)
-        return F.percentile(c, F.array(F.lit(0.5), F.lit(0.75)))
-
-    own = mf.groupBy("package", "sku", "days", "quota").agg(
-        pct(F.col("ratio")).alias("own"), F.count_distinct("sim_id").alias("sims")
-    )
-    cohort = mf.groupBy("days", "quota").agg(pct(F.col("ratio")).alias("coh"))
+    steps = F.array(F.lit(0.5), F.lit(0.75))
+    groups = ["package", "sku", "days", "quota"]
+    if counted:
+        n = mf.groupBy(*groups, "ratio").agg(F.count(F.lit(1)).alias("_n"))
+        sims = mf.groupBy(*groups).agg(F.count_distinct("sim_id").alias("sims"))
+        own = join_null_safe(sims, n.groupBy(*groups).agg(F.percentile("ratio", steps, F.col("_n")).alias("own")), groups)
+        cohort = n.groupBy("days", "quota").agg(F.percentile("ratio", steps, F.col("_n")).alias("coh"))
+    else:
+        own = mf.groupBy(*groups).agg(F.percentile("ratio", steps).alias("own"), F.count_distinct("sim_id").alias("sims"))
+        cohort = mf.groupBy("days", "quota").agg(F.percentile("ratio", steps).alias("coh"))
     j = join_null_safe(own, cohort, ["days", "quota"]).select(
         "package", "sku", "days", "quota", "sims", "own", "coh"
     )
@@ -161,6 +161,10 @@ def nearest_duration(grid: DataFrame, targets: DataFrame, destinations: DataFram
                        F.col("quota").alias("c_quota"), F.col("score").alias("c_score"),
                        _sku_dest(F.col("sku")).alias("c_dest"))
     c = _primary_region(c, destinations, "c_dest", "c_region")
+    # of packages alike in region, quota and days only the last by name can win; without this, every SKU meets all
+    c = c.groupBy("c_region", "c_quota", "c_days").agg(
+        F.max_by(F.struct("c_package", "c_score"), "c_package").alias("_last")).select(
+        "c_region", "c_quota", "c_days", "_last.c_package", "_last.c_score")
     j = g.join(c, g["quota"] == c["c_quota"], "inner")
     same = F.coalesce(F.col("c_region") == F.col("region"), F.lit(False))
     j = j.withColumn("_same", same)

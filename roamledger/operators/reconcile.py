@@ -178,7 +178,7 @@ def match_orders(orders: DataFrame, facts: DataFrame, labels: dict = MATCH_LABEL
     f = facts.select(
         F.col("sim_id").alias("_sim"), F.col("sku").alias("_f_sku"), F.col("dest").alias("_f_dest"), "package", "start_ts", "end_ts",
         "cost_cny", "usage_mb", "quota_mb",
-    )
+    ).filter(F.col("_sim") != "")  # an id without digits names no SIM
     o = orders.select(*ORDER_KEY, digits_only("sim_id").alias("_sim"), "sku", "order_dest", "alias_sku", "order_ts")
     cand = o.join(f, "_sim", "inner")
     rank = (
@@ -225,6 +225,7 @@ def classify_matches(matched: DataFrame, open_skus: DataFrame) -> DataFrame:
     """Matched rows keep their match type; an unmatched order is ACTIVE when an open subscription has
     its SIM and its exact or alias SKU, else NO_ORDER_DATA. ``open_skus`` holds (sim_id, sku)."""
     keys = open_skus.select(F.col("sim_id").alias("_sim"), F.col("sku").alias("_osku")).distinct()
+    keys = keys.filter(F.col("_sim") != "")
     unmatched = matched.filter(F.col("match_type").isNull()).select(
         *ORDER_KEY, digits_only("sim_id").alias("_sim"), "sku", "alias_sku")
     hits = (
@@ -375,16 +376,6 @@ def order_margins(accepted: DataFrame, rates: DataFrame, fx: float = config.FX_I
     )
 
 
-def _sums() -> list[Column]:
-    return [
-        F.sum("price").alias("gross"),
-        F.sum("commission").alias("commission"),
-        F.sum("net").alias("net"),
-        F.sum("cost_idr").alias("cost_idr"),
-        F.sum("margin").alias("margin"),
-    ]
-
-
 def _money_sum(col: str) -> Column:
     """Order-independent money sum: add as decimals, report as double."""
     return F.sum(F.col(col).cast("decimal(24,2)")).cast("double").alias(col if col != "price" else "gross")
@@ -430,17 +421,19 @@ def margin_by_month(margins: DataFrame, routed: DataFrame, ignore: Sequence[str]
     """Per order month, and a TOTAL row: sums, class counts and margin share; the total row also
     carries the number of distinct exception orders (ZERO_COST excluded)."""
     aggs = [F.count(F.lit(1)).alias("rows"), *_exact_sums(), *_class_counts()]
-    per_month = margins.groupBy("month").agg(*aggs).withColumn("margin_pct", _ratio_of_sums()).withColumn(
-        "exceptions", F.lit(None).cast("long"))
     exc = (
         routed.filter(~F.col("accepted") & ~F.col("reason").isin(*ignore))
         .agg(F.count_distinct(F.struct("invoice", "sim_id")).alias("exceptions"))
     )
-    total = margins.agg(*aggs).withColumn("month", F.lit("TOTAL")).withColumn(
-        "margin_pct", F.coalesce(_ratio_of_sums(), F.lit(0.0))).crossJoin(exc)
+    # one pass over the margins for the months and the total, which a rollup of no rows lacks
+    total = F.coalesce(F.col("_total"), F.lit(1)) == 1
+    sums = exc.join(margins.rollup("month").agg(F.grouping("month").alias("_total"), *aggs), F.lit(True), "left")
+    sums = sums.fillna(0, ["rows", "loss_rows", "normal_rows", "good_rows"])
+    pct = F.when(total, F.coalesce(_ratio_of_sums(), F.lit(0.0))).otherwise(_ratio_of_sums())
+    sums = sums.withColumn("margin_pct", pct).withColumn("month", F.when(total, F.lit("TOTAL")).otherwise(F.col("month")))
     cols = ["month", "rows", "gross", "commission", "net", "cost_idr", "margin", "margin_pct", "loss_rows",
             "normal_rows", "good_rows", "exceptions"]
-    return per_month.select(*cols).unionByName(total.select(*cols))
+    return sums.withColumn("exceptions", F.when(total, F.col("exceptions"))).select(*cols)
 
 
 # ---------------------------------------------------------------- visited areas of matched orders

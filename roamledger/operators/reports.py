@@ -76,13 +76,11 @@ def top_areas(sim_area: DataFrame, labels: DataFrame, n: int = 2) -> DataFrame:
 
 
 def heaviest_country(sim_area: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per SIM, the country of its heaviest area by MB (ties by area)."""
-    # ties on MB go to the smallest area label
-    best = sim_area.groupBy("sim_id").agg(
-        F.min(F.struct((-F.col("usage_mb")).alias("m"), F.col("area").alias("a"))).alias("_b"))
-    return best.select("sim_id", F.col("_b.a").alias("area")).join(
-        labels.select("area", "country"), "area", "left").select(
-        "sim_id", F.coalesce("country", "area").alias("top_country"))
+    """Per SIM, the visited country with the most MB over all its networks (ties by name)."""
+    named = sim_area.join(labels.select("area", "country"), "area", "left")
+    mb = named.groupBy("sim_id", F.coalesce("country", "area").alias("country")).agg(F.sum("usage_mb").alias("mb"))
+    best = mb.groupBy("sim_id").agg(F.min(F.struct((-F.col("mb")).alias("mb"), "country")).alias("b"))
+    return best.select("sim_id", F.col("b.country").alias("top_country"))
 
 
 def _mode(col: str) -> Column:
@@ -160,8 +158,11 @@ def by_duration(seg: DataFrame, top_country: DataFrame) -> DataFrame:
     return g
 
 
+TIER_ORDER = ["Lite", "Standard", "Plus", "Unlimited"]
+
+
 def by_quota_tier(seg: DataFrame) -> DataFrame:
-    """Per quota tier: SIMs, mean usage and cost, low and high users, cost per quota GB."""
+    """Per quota tier, from the smallest: SIMs, mean usage and cost, low and high users, cost per quota GB."""
     g = seg.groupBy("tier").agg(
         F.count_distinct("sim_id").alias("sims"),
         _r(F.avg("usage_pct"), 1).alias("mean_usage_pct"),
@@ -172,7 +173,7 @@ def by_quota_tier(seg: DataFrame) -> DataFrame:
     )
     per_gb = F.when(F.coalesce(F.col("_qgb"), F.lit(0.0)) == 0, F.lit(0.0)).otherwise(_r(F.col("_c") / F.col("_qgb"), 0))
     return g.select("tier", "sims", "mean_usage_pct", "mean_cost", "sims_under_30", "sims_over_80",
-                    per_gb.alias("cost_per_quota_gb"))
+                    per_gb.alias("cost_per_quota_gb")).orderBy(F.array_position(F.lit(TIER_ORDER), F.col("tier")))
 
 
 def duration_quota_cube(seg: DataFrame) -> DataFrame:
@@ -331,9 +332,13 @@ INACTIVE_STATUSES = ["expired", "terminated", "inactive"]
 
 
 def sim_profiles(ids: DataFrame, facts: DataFrame, subscriptions: DataFrame, sim_area: DataFrame) -> DataFrame:
-    """Bulk SIM lookup: one profile row per requested id (ids compared on their digits)."""
+    """Bulk SIM lookup: one profile row per requested id (ids compared on their digits).
+
+    An id without digits names no SIM and is never found."""
     req = ids.select("sim_id").filter(F.col("sim_id").isNotNull()).distinct().withColumn(
         "_k", digits_only("sim_id"))
+    # rows without an id belong to no SIM: they would all gather in one profile
+    facts, subscriptions, sim_area = (t.filter(F.col("sim_id") != "") for t in (facts, subscriptions, sim_area))
     f = facts.groupBy(F.col("sim_id").alias("_k")).agg(
         F.sum("usage_mb").alias("usage_mb"), F.sum("cost_idr").alias("cost_idr"),
         F.sort_array(F.collect_list(F.struct("start_ts", "package", "end_ts", "usage_mb")), asc=False).alias("_h"),
@@ -383,7 +388,7 @@ def cost_variance(area_usage_df: DataFrame, facts: DataFrame, area_rates_df: Dat
     j = j.withColumn("gb", gb).withColumn("actual_cny", F.coalesce("_actual", F.lit(0.0)))
     j = j.withColumn("estimate_cny", F.col("_rate") * F.col("gb"))
     j = j.withColumn("variance_cny", F.col("actual_cny") - F.col("estimate_cny"))
-    pct = F.when(F.col("estimate_cny") > 0, _r(F.col("variance_cny") / F.col("estimate_cny") * 100.0, 2)).otherwise(
+    pct = F.when(F.col("estimate_cny") > 0, F.col("variance_cny") / F.col("estimate_cny") * 100.0).otherwise(
         F.lit(0.0))
     return j.select(
         "sim_id", "package", "month", F.coalesce("dest", F.lit("UNK")).alias("dest"), "gb",

@@ -17,17 +17,32 @@ def trim_overlaps(expired_subs: DataFrame) -> DataFrame:
     Per SIM, ordered by start, end (nulls last) and package: if ``end >= next start`` the end becomes
     ``next start - 1 day``. The result may end before it starts (such rows match no usage). Keeps the
     untrimmed ``span_days``. The window is per SIM over subscriptions only (a SIM holds at most one
-    plan per day or so), never over usage.
+    plan per day or so), never over usage. Rows without a SIM id count as one SIM but may be any number,
+    so they are ordered by day, and the last of each day looks up the first start after it.
     """
-    w = Window.partitionBy("sim_id").orderBy(
+    blank = F.coalesce(F.col("sim_id"), F.lit("")) == ""
+    day = F.when(blank, F.to_date("start_ts"))
+    w = Window.partitionBy("sim_id", "_day").orderBy(
         F.col("start_ts").asc(), F.col("end_ts").asc_nulls_last(), F.col("package").asc_nulls_last()
     )
-    nxt = F.lead("start_ts").over(w)
-    return expired_subs.withColumn("_next", nxt).withColumn(
-        "end_ts",
-        F.when(F.col("_next").isNotNull() & (F.col("end_ts") >= F.col("_next")),
-               F.col("_next") - F.expr("INTERVAL 1 DAY")).otherwise(F.col("end_ts")),
-    ).drop("_next")
+    days = expired_subs.filter(blank).groupBy(
+        F.col("sim_id").alias("_sim"), F.to_date("start_ts").alias("_start_day")).agg(F.min("start_ts").alias("_first"))
+    later = days.withColumn("_later", F.lead("_first").over(Window.partitionBy("_sim").orderBy("_start_day"))).drop("_first")
+    rows = expired_subs.withColumn("_day", day).withColumn("_next", F.lead("start_ts").over(w))
+    # one row for each calendar day and kind of blank id: a bounded table
+    rows = rows.join(F.broadcast(later), blank & F.col("sim_id").eqNullSafe(F.col("_sim"))
+                     & F.col("_day").eqNullSafe(F.col("_start_day")), "left")
+    nxt = F.coalesce("_next", "_later")
+    end = F.when(F.col("end_ts") >= nxt, nxt - F.expr("INTERVAL 1 DAY")).otherwise(F.col("end_ts"))
+    return rows.withColumn("end_ts", end).drop("_day", "_next", "_sim", "_start_day", "_later")
+
+
+def one_per_key(intervals: DataFrame) -> DataFrame:
+    """One trimmed interval per (sim_id, package, start_ts): that with the latest end, which holds the usage."""
+    rest = [c for c in intervals.columns if c not in INTERVAL_KEY]
+    last = F.max(F.struct("end_ts", *[c for c in rest if c != "end_ts"])).alias("_last")
+    return intervals.groupBy(*INTERVAL_KEY).agg(last).select(
+        *[F.col(c) if c in INTERVAL_KEY else F.col(f"_last.{c}").alias(c) for c in intervals.columns])
 
 
 def _bucket(date_col, bucket_days: int):
@@ -142,7 +157,9 @@ def subscription_cost(intervals: DataFrame, daily: DataFrame, rates: DataFrame,
     IDR is the unrounded CNY x fx rounded to 2 places, CNY is rounded to 4 places; no usage costs 0.
     The per-area rates join the compact daily grain, never the raw readings.
     """
-    priced = daily.join(rates.select("area", "cny_per_gb"), "area", "left").crossJoin(F.broadcast(fallback))
+    # summed over dates first, so that a busy area brings one row per subscription to the rates
+    by_area = daily.groupBy("sim_id", "start_ts", "area").agg(F.sum("usage_mb").alias("usage_mb"))
+    priced = by_area.join(rates.select("area", "cny_per_gb"), "area", "left").crossJoin(F.broadcast(fallback))
     rate = F.coalesce(F.col("cny_per_gb"), F.col("median_rate"))
     cost = priced.groupBy("sim_id", "start_ts").agg(F.sum(F.col("usage_mb") / 1024.0 * rate).alias("_raw"))
     keys = intervals.select("sim_id", "start_ts").distinct()
@@ -158,24 +175,19 @@ def subscription_cost(intervals: DataFrame, daily: DataFrame, rates: DataFrame,
 
 # ---------------------------------------------------------------- summaries
 
-def usage_pivot(area_usage_df: DataFrame, max_areas: int = 5000) -> DataFrame:
-    """Wide table per (grp, sim_id, package, quota_mb): ``<AREA>_MB`` (zero-filled) and ``<AREA>_RATIO``.
+def usage_pivot(area_usage_df: DataFrame) -> DataFrame:
+    """Per (grp, sim_id, package, quota_mb): MB and share of the quota by visited area.
 
-    Column names are the upper-cased area labels with runs of non-word characters replaced by '_'.
-    The pivot values are the distinct labels, collected once (bounded by ``max_areas``).
+    ``areas`` maps each upper-cased area label, with runs of other than word characters as '_', to its
+    ``usage_mb`` and ``quota_share`` (null without a quota). A map holds the areas a plan visited, so rows stay
+    small however many areas there are.
     """
-    lab = F.regexp_replace(F.upper("area"), r"(?U)\W+", "_")
-    au = area_usage_df.withColumn("_label", lab)
-    labels = [r[0] for r in au.select("_label").distinct().orderBy("_label").limit(max_areas + 1).collect()]
-    if len(labels) > max_areas:
-        raise ValueError(f"more than {max_areas} distinct areas; pivot the long form instead")
     keys = ["grp", "sim_id", "package", "quota_mb"]
-    wide = au.groupBy(*keys).pivot("_label", labels).agg(F.sum("usage_mb"))
-    mb_cols = [F.coalesce(F.col(f"`{x}`"), F.lit(0.0)).alias(f"{x}_MB") for x in labels]
-    ratio_cols = [
-        F.try_divide(F.coalesce(F.col(f"`{x}`"), F.lit(0.0)), F.col("quota_mb")).alias(f"{x}_RATIO") for x in labels
-    ]
-    return wide.select(*keys, *mb_cols, *ratio_cols)
+    label = F.regexp_replace(F.upper("area"), r"(?U)\W+", "_")
+    mb = area_usage_df.groupBy(*keys, label.alias("label")).agg(F.sum("usage_mb").alias("usage_mb"))
+    value = F.struct("usage_mb", F.try_divide(F.col("usage_mb"), F.col("quota_mb")).alias("quota_share"))
+    entries = F.sort_array(F.collect_list(F.struct("label", value.alias("value"))))
+    return mb.groupBy(*keys).agg(F.map_from_entries(entries).alias("areas"))
 
 
 def area_reach(area_usage_df: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roamledger import config
 from roamledger.operators import clean, dimensions, usage
+from roamledger.operators.model import join_null_safe
 from roamledger.sources.tables import Tables
 
 
@@ -63,7 +64,7 @@ class Ledger:
     @cached_property
     def intervals(self) -> DataFrame:
         """Trimmed expired intervals with their entitlement (from the untrimmed span)."""
-        trimmed = usage.trim_overlaps(self.expired)
+        trimmed = usage.one_per_key(usage.trim_overlaps(self.expired))
         return dimensions.with_entitlement(trimmed).select(
             "sim_id", "package", "start_ts", "end_ts", "span_days", "quota_mb"
         )
@@ -105,8 +106,13 @@ class Ledger:
         return usage.subscription_cost(self.intervals, self.daily, self.area_rates,
                                        dimensions.fallback_rate(self.rates), self.fx)
 
+    @cached_property
+    def facts_with_cost(self) -> DataFrame:
+        """Facts with cost_cny and cost_idr; facts without a SIM id have a cost as well (of 0)."""
+        return join_null_safe(self.facts, self.cost, ["sim_id", "start_ts"])
+
     @cached_property
     def costed_facts(self) -> DataFrame:
         """Facts with cost_cny and cost_idr and the package's SKU and destination."""
         cat = self.catalog.select("package", "sku", "dest", "days", "quota", "model_type")
-        return self.facts.join(self.cost, ["sim_id", "start_ts"], "left").join(cat, "package", "left")
+        return self.facts_with_cost.join(cat, "package", "left")

@@ -90,7 +90,13 @@ class MarginRun:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return reconcile.classify_matches(self.matched, self.open_skus)
+        # one row per order: materialised once so that margins, exceptions and summaries share the matching
+        return checkpointed(reconcile.classify_matches(self.matched, self.open_skus))
+
+    def backlog(self, stored: DataFrame | None) -> DataFrame:
+        """The next state of the backlog of unmatched orders."""
+        unmatched = self.classified.filter(F.col("match_type").isNull()).withColumn("reason", F.col("status"))
+        return update_backlog(stored, unmatched, self.facts)
 
     @cached_property
     def routed(self) -> DataFrame:
@@ -263,11 +269,11 @@ def backlog_after_runs(spark: SparkSession, data_dir: str, cutoffs=(BACKLOG_CUTO
     """
     led = Ledger(spark, data_dir)
     store = TableStore(spark, new_run_dir(spark, "backlog"))
+    facts = checkpointed(led.costed_facts)  # the same for every run
     for cutoff in cutoffs:
         run = MarginRun(led, orders_before=cutoff)
-        unmatched = run.classified.filter(F.col("match_type").isNull()).withColumn("reason", F.col("status"))
-        nxt = update_backlog(store.read("backlog"), unmatched, run.facts)
-        store.write("backlog", nxt)
+        run.facts = facts
+        store.write("backlog", run.backlog(store.read("backlog")))
     return store.read("backlog")
 
 
@@ -276,18 +282,21 @@ def backlog_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog_after_runs(spark, data_dir)
 
 
-def margin_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def margin_run(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Whole margin run: per-order margins, exceptions, backlog and summaries written as one bundle.
 
-    Returns one row per written table (name, folder, rows).
+    The table ``backlog`` of the store (default: a new one) is brought up to date on the way. Returns one row per
+    written table (name, folder, rows).
     """
     run = _run(spark, data_dir)
     stamp = "run"
     out = new_run_dir(spark, "margin-run")
+    store = TableStore(spark, store_dir or new_run_dir(spark, "backlog"))
     tables = {
         "order_margins": run.margins,
         "order_area_breakdown": run.breakdown,
         "exceptions": run.exceptions.select("invoice", "sim_id", "channel", "sku", "price", "reason"),
+        "backlog": store.write("backlog", run.backlog(store.read("backlog"))),
         "review_queue": run.review_queue,
         **run.summaries(),
     }

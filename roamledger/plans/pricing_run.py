@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from roamledger.operators import pricing
 from roamledger.plans.ledger import Ledger
 from roamledger.plans.scoring import Scoring
-from roamledger.sources.sinks import write_snapshot
-from roamledger.sources.store import checkpointed, new_run_dir
+from roamledger.sources.store import TableStore, checkpointed, new_run_dir
 from roamledger.sources.tables import Tables
 
 STAGES = [
@@ -153,12 +152,17 @@ def final_price_guards(spark: SparkSession, data_dir: str) -> DataFrame:
     return _prices(_run(spark, data_dir).stage("final_price_guards"))
 
 
-def price_book_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 21-column price book, replaced as the stored price table."""
-    book = _run(spark, data_dir).book
-    path = new_run_dir(spark, "price-book") + "/price_book"
-    write_snapshot(book, path)
-    return spark.read.parquet(path)
+def price_book_build(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The 21-column price book, which replaces the table ``price_book`` of the store (default: a new one).
+
+    Beside it, each run writes a price sheet: the book as one CSV file with a header, ordered for reading.
+    """
+    root = store_dir or new_run_dir(spark, "price-book")
+    book = TableStore(spark, root).write("price_book", _run(spark, data_dir).book)
+    # a grid of some ten thousand SKUs, whatever the usage: one file and one task are enough
+    sheet = book.coalesce(1).sortWithinPartitions("dest", "plan_type", "days", "quota")
+    sheet.write.mode("overwrite").option("header", True).csv(f"{root}/price_sheet")
+    return book
 
 
 def pricing_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ class Reporting:
     @cached_property
     def facts(self) -> DataFrame:
         # one row per subscription: materialised once, every report starts from it
-        return checkpointed(self.led.facts.join(self.led.cost, ["sim_id", "start_ts"], "left"))
+        return checkpointed(self.led.facts_with_cost)
 
     @cached_property
     def segmented(self) -> DataFrame:
@@ -173,6 +173,8 @@ class Variance:
     @cached_property
     def rows(self) -> DataFrame:
         led = self.led
+        # actual costs, package rates and facts all start from it, so the raw usage is read once
+        led.daily = checkpointed(led.daily)
         pkg = pricing.package_rates(led.area_usage, led.area_rates, led.rates)
         return reports.cost_variance(led.area_usage, led.facts, led.area_rates, pkg, led.catalog, self.fx)
 
@@ -207,7 +209,7 @@ FACT_CUTOFF = "2026-01-01"
 
 
 def _costed(led: Ledger) -> DataFrame:
-    return led.facts.join(led.cost, ["sim_id", "start_ts"], "left").select(*FACT_COLUMNS)
+    return led.facts_with_cost.select(*FACT_COLUMNS)
 
 
 def fact_repair_upsert(spark: SparkSession, data_dir: str, cutoff: str = FACT_CUTOFF) -> DataFrame:
@@ -235,5 +237,5 @@ def cost_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_backfill_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All, costed and zero-cost row counts after a backfill."""
+    """How many facts there are after a cost backfill, with and without a cost."""
     return cost_coverage(cost_backfill(spark, data_dir))

@@ -77,7 +77,7 @@ def package_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def package_scores_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Package scores from approximate percentiles (bounded-memory sketches)."""
     s = _scoring(spark, data_dir)
-    return model.package_scores(s.model_input, approx=True).select("package", "sims", "score")
+    return model.package_scores(s.model_input, counted=True).select("package", "sims", "score")
 
 
 def cohort_targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from roamledger.operators import clean, dimensions, usage
 from roamledger.operators.incremental import repair_upsert
 from roamledger.plans.ingest import ingest_subscriptions, ingest_usage
 from roamledger.plans.ledger import Ledger
-from roamledger.sources.sinks import write_snapshot
 from roamledger.sources.store import TableStore, new_run_dir
 from roamledger.sources.tables import Tables
 
@@ -55,11 +54,10 @@ def area_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sim_area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attributed MB per SIM and area, replaced as the stored sim-area snapshot."""
-    path = new_run_dir(spark, "sim-area") + "/sim_area"
-    write_snapshot(Ledger(spark, data_dir).sim_area, path)
-    return spark.read.parquet(path).select("sim_id", "area", "usage_mb")
+def sim_area_rollup(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Attributed MB per SIM and area, which replaces the table ``sim_area`` of the store (default: a new one)."""
+    store = TableStore(spark, store_dir or new_run_dir(spark, "sim-area"))
+    return store.write("sim_area", Ledger(spark, data_dir).sim_area.select("sim_id", "area", "usage_mb"))
 
 
 def subscription_usage_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,20 +70,19 @@ def subscription_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return Ledger(spark, data_dir).cost
 
 
-def subscription_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the costed fact table and upsert it into an (initially empty) fact store."""
-    led = Ledger(spark, data_dir)
-    store = TableStore(spark, new_run_dir(spark, "fact-store"))
-    batch = led.facts.join(led.cost, ["sim_id", "start_ts"], "left")
-    full = batch.select(
-        "sim_id", "start_ts", "package", "end_ts", "fact_type", "grp", "month", "quota_mb", "usage_mb",
-        "active_days", "areas", "ratio", "cost_cny", "cost_idr",
-    )
-    stored = store.read("facts")
-    if stored is None:
-        return store.write("facts", full)
-    repaired = repair_upsert(stored, full)
-    return store.write("facts", repaired)
+FACT_DETAILS = ["end_ts", "fact_type", "grp", "month", "quota_mb", "usage_mb", "active_days", "areas", "ratio",
+                "cost_cny", "cost_idr"]
+
+
+def subscription_fact_build(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Costed facts, upserted into the table ``facts`` of the store (default: a new one).
+
+    New subscriptions are added. Stored ones stay, unless they hold no usage or no quota: then they take the
+    fresh values. Running it again with the same feeds changes nothing.
+    """
+    store = TableStore(spark, store_dir or new_run_dir(spark, "fact-store"))
+    batch = Ledger(spark, data_dir).facts_with_cost.select("sim_id", "start_ts", "package", *FACT_DETAILS)
+    return store.write("facts", repair_upsert(store.read("facts"), batch, ["sim_id", "start_ts", "package"], FACT_DETAILS))
 
 
 def subscription_entitlement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +132,7 @@ def destination_pattern_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usage_pivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide per-package table of MB and quota share per visited area."""
+    """Per subscription plan, a map from each visited area to its MB and share of the quota."""
     return usage.usage_pivot(Ledger(spark, data_dir).area_usage)
 
 
