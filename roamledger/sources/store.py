@@ -13,6 +13,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -82,16 +83,23 @@ class TableStore:
         return bool(self.current_paths(name))
 
     def read(self, name: str) -> DataFrame | None:
-        paths = self.current_paths(name)
-        if not paths:
-            return None
-        return self.spark.read.option("mergeSchema", "false").parquet(*paths)
+        """The current rows, or None if none were ever stored.
+
+        Versions are read one by one, since Spark takes the partition folders of several for one layout; a
+        version without rows has no such folder and no schema, and is passed over.
+        """
+        filled = []
+        for path in self.current_paths(name):
+            fs, p = _fs(self.spark, path)
+            if any(st.getPath().getName()[0] not in "_." for st in fs.listStatus(p)):
+                filled.append(self.spark.read.parquet(path))
+        return reduce(DataFrame.unionByName, filled) if filled else None
 
     def _next(self, name: str) -> int:
         vs = self._versions(name)
         return vs[-1][0] + 1 if vs else 1
 
-    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame | None:
         """Publish ``df`` as a new full snapshot of ``name`` and return the stored table."""
         w = df.write.mode("errorifexists")
         if partition_by:
@@ -99,7 +107,7 @@ class TableStore:
         w.parquet(self._path(name, self._next(name), False))
         return self.read(name)
 
-    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame | None:
         """Publish ``df`` as a delta of new rows on top of ``name`` and return the stored table."""
         w = df.write.mode("errorifexists")
         if partition_by:
