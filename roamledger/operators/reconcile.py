@@ -376,13 +376,13 @@ def order_margins(accepted: DataFrame, rates: DataFrame, fx: float = config.FX_I
     )
 
 
-def _money_sum(col: str) -> Column:
+def money_sum(col: str) -> Column:
     """Order-independent money sum: add as decimals, report as double."""
     return F.sum(F.col(col).cast("decimal(24,2)")).cast("double").alias(col if col != "price" else "gross")
 
 
 def _exact_sums() -> list[Column]:
-    return [_money_sum(c) for c in ("price", "commission", "net", "cost_idr", "margin")]
+    return [money_sum(c) for c in ("price", "commission", "net", "cost_idr", "margin")]
 
 
 def _class_counts() -> list[Column]:
