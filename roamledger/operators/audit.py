@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,3 +50,24 @@ def price_audit(book: DataFrame, final: DataFrame, dest_rates: DataFrame,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def price_changes(old: DataFrame, new: DataFrame, names: Sequence[str], kinds: Sequence[str] = ("flat", "sim", "esim")) -> DataFrame:
+    """Per SKU and price kind that differs between two versions, the change and the step with the largest part in it.
+
+    Both tables hold ``steps``, the prices after each of ``names``. A step's part is the change it makes in the new
+    version minus that in the old one; the parts add up to the whole change. Of equal parts, the earliest counts.
+    """
+    both = old.select("sku", F.col("steps").alias("a")).join(new.select("sku", F.col("steps").alias("b")), "sku", "full")
+    prices = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col("a")[f"price_{k}"].alias("a"), F.col("b")[f"price_{k}"].alias("b"))
+                                 for k in kinds]))
+    rows = both.select("sku", prices.alias("p")).select("sku", "p.*")
+    rows = rows.withColumn("old_price", F.element_at("a", -1)).withColumn("new_price", F.element_at("b", -1))
+    change = F.col("new_price") - F.col("old_price")
+    gap = F.zip_with("b", "a", lambda b, a: (b - a) * F.signum(change))
+    part = F.transform(gap, lambda g, i: g - F.when(i > 0, F.get(gap, i - 1)).otherwise(0.0))
+    stage = F.element_at(F.array(*map(F.lit, names)), F.array_position(part, F.array_max(part)).cast("int"))
+    status = F.when(F.col("old_price").isNull(), "added").when(F.col("new_price").isNull(), "removed").otherwise("changed")
+    return rows.where(~F.col("old_price").eqNullSafe(F.col("new_price"))).select(
+        "sku", "kind", status.alias("status"), "old_price", "new_price", change.alias("change"),
+        F.when(change.isNotNull(), stage).alias("stage"))

@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 from roamledger import config
 from roamledger.operators import clean, dimensions, usage
 from roamledger.operators.model import join_null_safe
+from roamledger.sources.store import checkpointed
 from roamledger.sources.tables import Tables
 
 
 class Ledger:
     def __init__(self, spark: SparkSession, data_dir: str, bucket_days: int = 7,
-                 fx: float = config.FX_IDR_PER_CNY):
+                 fx: float = config.FX_IDR_PER_CNY, keep_daily: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.t = Tables(spark, data_dir)
         self.bucket_days = bucket_days
         self.fx = fx
+        self.keep_daily = keep_daily
 
     # ------------------------------------------------------------ reference tables
     @property
@@ -79,7 +81,10 @@ class Ledger:
 
     @cached_property
     def daily(self) -> DataFrame:
-        return usage.attributed_daily(self.attributed)
+        """Attributed MB by subscription, area and date. With ``keep_daily`` it is checkpointed, for runs that
+        start several tables from it: the raw usage is then read and attributed once."""
+        daily = usage.attributed_daily(self.attributed)
+        return checkpointed(daily) if self.keep_daily else daily
 
     @cached_property
     def area_usage(self) -> DataFrame:

@@ -2,19 +2,19 @@
 
 Stages run in book order: list prices, duration smoothing, large-plan gap, margin floor (baseline
 snapshot), daily tier gap, unlimited floor, ladder stacking, fixed over daily, equal-volume floor,
-ladder stacking again, premium prices, duration smoothing again and the final guards. Each stage's
-table is checkpointed: the grid is small, and this keeps each plan short instead of nesting every
-earlier stage's self-joins.
+ladder stacking again, premium prices, duration smoothing again and the final guards. The table is
+checkpointed where the next stage joins it with itself, so that no stage is computed twice.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamledger.operators import pricing
+from roamledger.operators.audit import price_changes
 from roamledger.plans.ledger import Ledger
 from roamledger.plans.scoring import Scoring
 from roamledger.sources.store import TableStore, checkpointed, new_run_dir
@@ -37,6 +37,10 @@ STAGES = [
 ]
 
 
+#: Stages that look up prices in the table they change.
+SELF_JOINS = {"unlimited_floor", "fixed_over_daily", "equal_volume_floor", "premium_prices"}
+
+
 class PriceRun:
     def __init__(self, scoring: Scoring):
         self.s = scoring
@@ -61,7 +65,8 @@ class PriceRun:
         if name in self._stages:
             return self._stages[name]
         table = None
-        for stage_name, fn in STAGES:
+        following = [n for n, _ in STAGES[1:]] + [None]
+        for (stage_name, fn), after in zip(STAGES, following):
             if stage_name in self._stages:
                 table = self._stages[stage_name]
             else:
@@ -69,19 +74,26 @@ class PriceRun:
                     table = pricing.price_table(self.s.grid, self.costs, pricing.list_prices(self.costs))
                 else:
                     table = fn(table)
-                table = checkpointed(table)
-                self._stages[stage_name] = table
+                if stage_name == name or after in SELF_JOINS:
+                    table = checkpointed(table)
+                    self._stages[stage_name] = table
             if stage_name == name:
                 return table
         raise KeyError(name)
 
+    def steps(self) -> DataFrame:
+        """Per SKU, its prices after each step, in order."""
+        tables = [self.stage(name).select("sku", F.struct(F.lit(i).alias("step"), *pricing.PRICE_COLS).alias("price"))
+                  for i, (name, _) in enumerate(STAGES)]
+        return reduce(DataFrame.union, tables).groupBy("sku").agg(F.sort_array(F.collect_list("price")).alias("steps"))
+
     @cached_property
     def book(self) -> DataFrame:
         return pricing.price_book(self.stage("final_price_guards"), self.s.blended, self.s.imputed)
 
 
 def _run(spark: SparkSession, data_dir: str) -> PriceRun:
-    return PriceRun(Scoring(Ledger(spark, data_dir)))
+    return PriceRun(Scoring(Ledger(spark, data_dir, keep_daily=True)))
 
 
 def _prices(df: DataFrame) -> DataFrame:
@@ -165,6 +177,28 @@ def price_book_build(spark: SparkSession, data_dir: str, store_dir: str | None =
     return book
 
 
+#: The steps as reports name them; some run twice.
+STEP_NAMES = [{"ladder_restacking": "ladder_stacking_2", "duration_resmoothing": "duration_smoothing_2"}.get(n, n) for n, _ in STAGES]
+
+
+def price_book_diff(spark: SparkSession, data_dir: str, cutoff: str = "2026-01-01", store_dir: str | None = None) -> DataFrame:
+    """What changed between the price book of subscriptions started before the cutoff and that of all, and which step did it.
+
+    Both books and every SKU's price after each step are stored as versions that later runs keep.
+    """
+    store = TableStore(spark, store_dir or new_run_dir(spark, "price-versions"))
+    numbers = []
+    for before in (cutoff, None):
+        led = Ledger(spark, data_dir, keep_daily=True)
+        if before is not None:
+            led.subscriptions = led.subscriptions.where(F.col("start_ts") < F.lit(before).cast("date").cast("timestamp_ntz"))
+        run = PriceRun(Scoring(led))
+        store.write("price_steps", run.steps())
+        store.write("price_book", run.book)
+        numbers.append(store.latest("price_steps"))
+    return price_changes(*(store.version("price_steps", n) for n in numbers), STEP_NAMES)
+
+
 def pricing_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole pricing run from raw usage and subscriptions to the published price book."""
     return _run(spark, data_dir).book

@@ -73,7 +73,7 @@ class Reporting:
 
 
 def _rep(spark: SparkSession, data_dir: str) -> Reporting:
-    return Reporting(Ledger(spark, data_dir))
+    return Reporting(Ledger(spark, data_dir, keep_daily=True))
 
 
 def subscription_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,27 +173,25 @@ class Variance:
     @cached_property
     def rows(self) -> DataFrame:
         led = self.led
-        # actual costs, package rates and facts all start from it, so the raw usage is read once
-        led.daily = checkpointed(led.daily)
         pkg = pricing.package_rates(led.area_usage, led.area_rates, led.rates)
         return reports.cost_variance(led.area_usage, led.facts, led.area_rates, pkg, led.catalog, self.fx)
 
 
 def cost_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Variance(Ledger(spark, data_dir)).rows
+    return Variance(Ledger(spark, data_dir, keep_daily=True)).rows
 
 
 def variance_by_package(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.variance_by_package(Variance(Ledger(spark, data_dir)).rows)
+    return reports.variance_by_package(Variance(Ledger(spark, data_dir, keep_daily=True)).rows)
 
 
 def variance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.variance_by_month(Variance(Ledger(spark, data_dir)).rows)
+    return reports.variance_by_month(Variance(Ledger(spark, data_dir, keep_daily=True)).rows)
 
 
 def variance_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole cost-variance run: the detail and both summaries written as one bundle."""
-    v = Variance(Ledger(spark, data_dir)).rows
+    v = Variance(Ledger(spark, data_dir, keep_daily=True)).rows
     tables = {
         "cost_variance": v,
         "variance_by_package": reports.variance_by_package(v),

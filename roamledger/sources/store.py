@@ -100,6 +100,14 @@ class TableStore:
                 filled.append(self.spark.read.parquet(path))
         return reduce(DataFrame.unionByName, filled) if filled else None
 
+    def latest(self, name: str) -> int:
+        """The number of the newest version of ``name``; 0 before the first."""
+        return max((n for n, _ in self._versions(name)), default=0)
+
+    def version(self, name: str, number: int) -> DataFrame:
+        """The full snapshot that was the ``number``-th version of ``name``; earlier ones stay readable."""
+        return self.spark.read.parquet(self._path(name, number, False))
+
     def _next(self, name: str) -> int:
         vs = self._versions(name)
         return vs[-1][0] + 1 if vs else 1

@@ -105,3 +105,16 @@ def test_the_whole_chain_keeps_every_rule(spark, data_dir):
     for _, ladder in book[book.plan_type == "unlimited"].sort_values("days").groupby("dest"):
         assert ladder.price_flat.is_monotonic_increasing
     assert (book.margin_flat >= 0).all()
+
+
+def test_price_changes_name_the_step_that_made_them(spark):
+    from roamledger.operators.audit import price_changes
+
+    def book(**prices):
+        rows = [(sku, [(i, float(p), 1.0, 1.0) for i, p in enumerate(steps)]) for sku, steps in prices.items()]
+        return spark.createDataFrame(rows, "sku string, steps array<struct<step:int,price_flat:double,price_sim:double,price_esim:double>>")
+
+    old, new = book(up=[10, 10, 10], down=[50, 60, 70], same=[5, 6, 7], gone=[1, 1, 1]), book(up=[20, 15, 40], down=[40, 50, 60], same=[6, 7, 7], fresh=[2, 2, 2])
+    got = {(r.sku, r.status, r.change, r.stage) for r in price_changes(old, new, ["a", "b", "c"]).where("kind = 'flat'").collect()}
+    assert got == {("up", "changed", 30.0, "c"), ("down", "changed", -10.0, "a"), ("gone", "removed", None, None), ("fresh", "added", None, None)}
+    assert price_changes(old, old, ["a", "b", "c"]).count() == 0
