@@ -10,7 +10,6 @@ pairs with lists that stay short as the corpus grows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
