@@ -8,6 +8,7 @@ shortest permitted length for what it got.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 
@@ -17,14 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CAPACITIES = (512, 1024, 2048, 4096)
-#: Words that end a document within a sequence.
+#: Marks the end of a document within a sequence, between white space of its own.
 END = "<|end|>"
+#: A word with the white space before it.
+WORD = re.compile(r"\s*\S+")
 #: Cost of a sequence beside its tokens, in tokens, and the length at which attention costs as much as all else.
 OVERHEAD = 64
 ATTENTION = 65_536
 BATCH_BYTES = 8 << 20
 SEQUENCE = ("sequence_id long, capacity int, n_tokens int, text string, "
-            "pieces array<struct<id:{id},piece:int,offset:int,n_tokens:int>>")
+            "pieces array<struct<id:{id},piece:int,offset:int,n_tokens:int,start:int,end:int>>")
 
 
 def cost(length: int) -> float:
@@ -61,33 +64,42 @@ def best_fit(sizes: Sequence[int], capacities: Sequence[int] = CAPACITIES) -> li
     return [(next(c for c in lengths if c >= n), items) for n, items in zip(used, bins)]
 
 
+def cut(text: str, largest: int) -> list[tuple[int, str, bool]]:
+    """(tokens, text, whether the document ends here) of each piece of a document; the texts make up the whole one."""
+    words = WORD.findall(text.rstrip())
+    words.append(text[len(text.rstrip()):])  # the end takes a token, and the white space before it
+    parts = [words[at: at + largest] for at in range(0, len(words), largest)]
+    return [(len(p), "".join(p), k == len(parts)) for k, p in enumerate(parts, 1)]
+
+
 def pack_sequences(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
                    capacities: Sequence[int] = CAPACITIES, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """One row for each training sequence, which together hold every word of every row of ``docs``.
+    """One row for each training sequence, which together hold the whole text of every row of ``docs``.
 
     Tokens are words between white space, and one end for each document. A document longer than the largest
     capacity is cut into full pieces and a rest. ``pieces`` lists, in order of the sequence's ``text``, each
-    document's id, the number of its piece, where that begins in the sequence and its tokens. Null texts are
-    left out; an empty text is its end alone. Documents are packed in each task by batches of about
-    ``batch_bytes``, so no row moves and memory stays bounded; a batch wastes at most its last sequences.
+    document's id, the number of its piece, its first token in the sequence and how many it has, and where its
+    characters lie in ``text`` (``end`` not included). A document's pieces joined are its text, white space and
+    all. Null texts are left out; an empty text is its end alone.
+
+    Documents are packed in each task by batches of about ``batch_bytes``, so no row moves and memory stays
+    bounded; a batch wastes at most its last sequences.
     """
     if not capacities or min(capacities) < 1:
         raise ValueError("capacities must be positive")
     largest = max(capacities)
 
     def packed(rows: list[tuple], first: int) -> pd.DataFrame:
-        pieces = []
-        for i, text in rows:
-            words = [*text.split(), END]
-            pieces += [(i, k, words[at: at + largest]) for k, at in enumerate(range(0, len(words), largest))]
+        pieces = [(i, k, *piece) for i, text in rows for k, piece in enumerate(cut(text, largest))]
         out = []
-        for n, (capacity, items) in enumerate(best_fit([len(p[2]) for p in pieces], capacities)):
-            at, listed, words = 0, [], []
-            for i, k, piece in (pieces[x] for x in items):
-                listed.append({"id": i, "piece": k, "offset": at, "n_tokens": len(piece)})
-                words += piece
-                at += len(piece)
-            out.append((first + n, capacity, at, " ".join(words), listed))
+        for n, (capacity, items) in enumerate(best_fit([p[2] for p in pieces], capacities)):
+            at, start, listed, texts = 0, 0, [], []
+            for i, k, tokens, text, last in (pieces[x] for x in items):
+                listed.append({"id": i, "piece": k, "offset": at, "n_tokens": tokens, "start": start, "end": start + len(text)})
+                texts.append(f"{text} {END}\n" if last else text)
+                at += tokens
+                start += len(texts[-1])
+            out.append((first + n, capacity, at, "".join(texts), listed))
         return pd.DataFrame(out, columns=["sequence_id", "capacity", "n_tokens", "text", "pieces"])
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
