@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamledger import config
@@ -35,10 +37,11 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence = ("source
 
 # ---------------------------------------------------------------- usage
 
-def clean_usage(raw: DataFrame) -> DataFrame:
+def clean_usage(raw: DataFrame, lineage: Sequence[str] = ("source_file",)) -> DataFrame:
     """Type usage readings: digits of the SIM id, strict timestamp, KB (commas allowed) to MB.
 
-    Drops rows with no timestamp or with missing, unreadable or negative usage; zero is kept.
+    Drops rows with no timestamp or with missing, unreadable or negative usage; zero is kept. ``lineage`` names
+    the raw columns to carry along.
     """
     mb = to_number(F.regexp_replace("usage_kb", ",", "")) / F.lit(1024.0)
     out = raw.select(
@@ -46,11 +49,11 @@ def clean_usage(raw: DataFrame) -> DataFrame:
         F.col("area"),
         parse_timestamp("ts").alias("ts"),
         mb.alias("usage_mb"),
-        F.col("source_file"),
+        *lineage,
     )
     return out.filter(F.col("ts").isNotNull() & (F.col("usage_mb") >= 0)).withColumn(
         "usage_date", F.to_date("ts")
-    ).select("sim_id", "area", "ts", "usage_date", "usage_mb", "source_file")
+    ).select("sim_id", "area", "ts", "usage_date", "usage_mb", *lineage)
 
 
 def dedup_usage(usage: DataFrame) -> DataFrame:
@@ -70,12 +73,12 @@ def dedup_usage(usage: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- subscriptions
 
-def clean_subscriptions(raw: DataFrame) -> DataFrame:
-    """Type subscriptions and drop repeats equal on every cleaned column (first file row wins).
+SUBSCRIPTION_KEY = ["sim_id", "package", "status", "start_ts", "end_ts"]
 
-    ``span_days`` is the floored number of elapsed days plus one; null when the end is missing.
-    """
-    typed = raw.select(
+
+def typed_subscriptions(raw: DataFrame) -> DataFrame:
+    """Subscriptions with typed columns; those without a package or a start are dropped."""
+    return raw.select(
         digits_only("sim_id").alias("sim_id"),
         "package",
         "status",
@@ -84,7 +87,14 @@ def clean_subscriptions(raw: DataFrame) -> DataFrame:
         "source_file",
         "row_no",
     ).filter(F.col("package").isNotNull() & F.col("start_ts").isNotNull())
-    deduped = first_per_key(typed, ["sim_id", "package", "status", "start_ts", "end_ts"])
+
+
+def clean_subscriptions(raw: DataFrame) -> DataFrame:
+    """Type subscriptions and drop repeats equal on every cleaned column (first file row wins).
+
+    ``span_days`` is the floored number of elapsed days plus one; null when the end is missing.
+    """
+    deduped = first_per_key(typed_subscriptions(raw), SUBSCRIPTION_KEY)
     span = (F.floor(F.timestamp_diff("MICROSECOND", F.col("start_ts"), F.col("end_ts")) / F.lit(86400000000.0)) + 1)
     return deduped.select(
         "sim_id", "package", "status", "start_ts", "end_ts",
@@ -119,19 +129,9 @@ def canonical_sku(col, rules: Sequence[tuple[str, str]] = config.ORDER_SKU_RULES
 
 # ---------------------------------------------------------------- orders
 
-def clean_orders(
-    raw: DataFrame,
-    sku_rules: Sequence[tuple[str, str]] = config.ORDER_SKU_RULES,
-    valid_prefixes: Sequence[str] = config.VALID_ORDER_SKU_PREFIXES,
-    id_prefix: str = config.SIM_ID_PREFIX,
-    key: Sequence[str] = ("sim_id",),
-) -> DataFrame:
-    """One typed order per SIM from the order export.
-
-    ``shop_rows`` counts the raw rows of a Shopify invoice (for splitting invoice totals). Per SIM the
-    surviving row is a DONE order first, then the latest order time, then the first file row.
-    """
-    t = raw.select(
+def typed_orders(raw: DataFrame) -> DataFrame:
+    """Order rows with typed columns; none is dropped."""
+    return raw.select(
         strip_text("channel").alias("channel"),
         F.upper(strip_text("status")).alias("status"),
         strip_quote("invoice").alias("invoice"),
@@ -144,18 +144,41 @@ def clean_orders(
         "source_file",
         "row_no",
     )
+
+
+def order_choice() -> tuple[Column, ...]:
+    """Which order of a SIM counts: a DONE one first, then the latest, then the first file row."""
+    done_first = F.when(F.col("status") == "DONE", 0).otherwise(1)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    newest_first = F.coalesce(F.timestamp_diff("MICROSECOND", F.col("order_ts"), epoch), F.lit(2**62))
+    return done_first, newest_first, F.col("source_file"), F.col("row_no")
+
+
+def is_own_order(valid_prefixes: Sequence[str] = config.VALID_ORDER_SKU_PREFIXES,
+                 id_prefix: str = config.SIM_ID_PREFIX) -> Column:
+    """Whether an order is for a telecom SIM and one of the reseller's own SKUs."""
+    sku = reduce(or_, [F.col("sku_original").startswith(p) for p in valid_prefixes])
+    return F.coalesce(F.col("sim_id").startswith(id_prefix) & sku, F.lit(False))
+
+
+def clean_orders(
+    raw: DataFrame,
+    sku_rules: Sequence[tuple[str, str]] = config.ORDER_SKU_RULES,
+    valid_prefixes: Sequence[str] = config.VALID_ORDER_SKU_PREFIXES,
+    id_prefix: str = config.SIM_ID_PREFIX,
+    key: Sequence[str] = ("sim_id",),
+) -> DataFrame:
+    """One typed order per SIM from the order export.
+
+    ``shop_rows`` counts the raw rows of a Shopify invoice (for splitting invoice totals). Per SIM the
+    surviving row is a DONE order first, then the latest order time, then the first file row.
+    """
+    t = typed_orders(raw)
     is_shop = F.lower(F.col("channel")).contains("shopify")
     inv_rows = t.groupBy(F.col("invoice").alias("_inv")).agg(F.count(F.lit(1)).alias("_inv_rows"))
     t = t.join(inv_rows, F.col("invoice").eqNullSafe(F.col("_inv")), "left").drop("_inv")
     t = t.withColumn("shop_rows", F.when(is_shop, F.col("_inv_rows"))).drop("_inv_rows")
-    done_first = F.when(F.col("status") == "DONE", 0).otherwise(1)
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    newest_first = F.coalesce(F.timestamp_diff("MICROSECOND", F.col("order_ts"), epoch), F.lit(2**62))
-    one = first_per_key(t, list(key), order=(done_first, newest_first, F.col("source_file"), F.col("row_no")))
-    prefix_ok = F.lit(False)
-    for p in valid_prefixes:
-        prefix_ok = prefix_ok | F.col("sku_original").startswith(p)
-    one = one.filter(F.col("sim_id").startswith(id_prefix) & prefix_ok)
+    one = first_per_key(t, list(key), order=order_choice()).filter(is_own_order(valid_prefixes, id_prefix))
     sku = F.col("sku_original")
     for pattern, replacement in sku_rules:
         sku = F.regexp_replace(sku, pattern, replacement)
@@ -177,9 +200,9 @@ def clean_orders(
     )
 
 
-def clean_legacy_orders(raw: DataFrame) -> DataFrame:
-    """Historical orders: cleaned ids, upper-cased SKU, strict date; first file row per (invoice, SIM)."""
-    t = raw.select(
+def typed_legacy_orders(raw: DataFrame) -> DataFrame:
+    """Historical orders with cleaned ids, upper-cased SKU and strict date; none is dropped."""
+    return raw.select(
         strip_quote("invoice").alias("invoice"),
         strip_quote("sim_id").alias("sim_id"),
         F.upper(strip_text("sku")).alias("sku"),
@@ -187,14 +210,18 @@ def clean_legacy_orders(raw: DataFrame) -> DataFrame:
         "source_file",
         "row_no",
     )
-    return first_per_key(t, ["invoice", "sim_id"]).select("invoice", "sim_id", "sku", "order_date")
 
 
-def clean_shopee_settlements(
+def clean_legacy_orders(raw: DataFrame) -> DataFrame:
+    """Historical orders, the first file row per (invoice, SIM)."""
+    return first_per_key(typed_legacy_orders(raw), ["invoice", "sim_id"]).select("invoice", "sim_id", "sku", "order_date")
+
+
+def typed_shopee_settlements(
     raw: DataFrame, sku_rules: Sequence[tuple[str, str]] = config.MARKETPLACE_SKU_RULES
 ) -> DataFrame:
     """Shopee payouts: '.' thousands marks removed; an unreadable amount is 0 and kept; refund flag."""
-    t = raw.select(
+    return raw.select(
         strip_text("invoice").alias("invoice"),
         canonical_sku("sku", sku_rules).alias("sku"),
         F.coalesce(to_number(F.regexp_replace("revenue", r"\.", "")), F.lit(0.0)).alias("revenue"),
@@ -202,21 +229,35 @@ def clean_shopee_settlements(
         "source_file",
         "row_no",
     ).withColumn("refund", F.coalesce("refund", F.lit(False)))
-    return first_per_key(t, ["invoice", "sku"]).select("invoice", "sku", "revenue", "refund")
 
 
-def clean_tokopedia_settlements(
+def clean_shopee_settlements(
+    raw: DataFrame, sku_rules: Sequence[tuple[str, str]] = config.MARKETPLACE_SKU_RULES
+) -> DataFrame:
+    """Shopee payouts, the first file row per (invoice, SKU)."""
+    return first_per_key(typed_shopee_settlements(raw, sku_rules), ["invoice", "sku"]).select(
+        "invoice", "sku", "revenue", "refund")
+
+
+def typed_tokopedia_settlements(
     raw: DataFrame, sku_rules: Sequence[tuple[str, str]] = config.MARKETPLACE_SKU_RULES
 ) -> DataFrame:
-    """Tokopedia payouts: keep readable positive amounts, first file row per (invoice, SKU)."""
-    t = raw.select(
+    """Tokopedia payouts with a readable positive amount."""
+    return raw.select(
         strip_text("invoice").alias("invoice"),
         canonical_sku("sku", sku_rules).alias("sku"),
         to_number("revenue").alias("revenue"),
         "source_file",
         "row_no",
     ).filter(F.col("revenue") > 0)
-    return first_per_key(t, ["invoice", "sku"]).select("invoice", "sku", "revenue")
+
+
+def clean_tokopedia_settlements(
+    raw: DataFrame, sku_rules: Sequence[tuple[str, str]] = config.MARKETPLACE_SKU_RULES
+) -> DataFrame:
+    """Tokopedia payouts, the first file row with a positive amount per (invoice, SKU)."""
+    return first_per_key(typed_tokopedia_settlements(raw, sku_rules), ["invoice", "sku"]).select(
+        "invoice", "sku", "revenue")
 
 
 def filter_period(df: DataFrame, start=None, end=None, ts_col: str = "order_ts") -> DataFrame:

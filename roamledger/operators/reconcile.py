@@ -241,47 +241,41 @@ def classify_matches(matched: DataFrame, open_skus: DataFrame) -> DataFrame:
     return j.withColumn("status", status).drop("_active")
 
 
+SKU_PARTS = ["dest", "days", "quota"]
+
+
 def match_diagnostics(classified: DataFrame, facts: DataFrame, open_subs: DataFrame,
                       packages: int = 5, candidates: int = 3) -> DataFrame:
-    """Per failed (ACTIVE or NO_ORDER_DATA) order: is its SIM in the facts or the open plans, up to
-    ``packages`` of its fact packages and SKUs, and the part-by-part differences of up to
-    ``candidates`` fact SKUs against the ordered SKU. Lists are sorted, so they are deterministic."""
+    """Why an order found no subscription: one row per ACTIVE or NO_ORDER_DATA order.
+
+    Tells whether its SIM is in the facts or the open plans, up to ``packages`` of the SIM's fact packages and
+    SKUs, and up to ``candidates`` of its other SKUs with each part that differs from the ordered SKU. Lists
+    are sorted, so they are deterministic.
+    """
+    tail = F.split("sku", "-", 4)
+    tail = [F.when(F.size(tail) >= 4, F.get(tail, i)) for i in (2, 3)]
     failed = classified.filter(F.col("status").isin("ACTIVE", "NO_ORDER_DATA")).select(
-        *ORDER_KEY, "sku", "order_dest", "status")
-    parts = F.split(F.col("sku"), "-", 4)
-    failed = failed.withColumn("_o_days", F.when(F.size(parts) >= 4, F.get(parts, 2))).withColumn(
-        "_o_quota", F.when(F.size(parts) >= 4, F.get(parts, 3)))
-    f = facts.select("sim_id", "package", F.col("sku").alias("f_sku"), F.col("dest").alias("f_dest"))
-    fp = F.split(F.col("f_sku"), "-", 4)
-    f = f.withColumn("f_days", F.get(fp, 2)).withColumn("f_quota", F.get(fp, 3))
-    sims = failed.select("sim_id").distinct()
-    per_sim = f.join(sims, "sim_id", "left_semi").groupBy("sim_id").agg(
-        F.sort_array(F.collect_set("package")).alias("_pk"),
-        F.sort_array(F.collect_set(F.struct("f_sku", "f_dest", "f_days", "f_quota"))).alias("_fs"),
-    )
-    opens = open_subs.select("sim_id").distinct().withColumn("_open", F.lit(True))
-    j = failed.join(per_sim, "sim_id", "left").join(opens, "sim_id", "left")
-    fs = F.coalesce(F.col("_fs"), F.array().cast("array<struct<f_sku:string,f_dest:string,f_days:string,f_quota:string>>"))
-
-    def diff(s):
-        dd = F.when(~F.col("order_dest").eqNullSafe(s["f_dest"]),
-                    F.format_string("dest: order=%s vs stored=%s", F.col("order_dest"), s["f_dest"]))
-        dy = F.when(~F.col("_o_days").eqNullSafe(s["f_days"]),
-                    F.format_string("days: order=%s vs stored=%s", F.col("_o_days"), s["f_days"]))
-        dq = F.when(~F.col("_o_quota").eqNullSafe(s["f_quota"]),
-                    F.format_string("quota: order=%s vs stored=%s", F.col("_o_quota"), s["f_quota"]))
-        return F.struct(s["f_sku"].alias("sku"), s["f_dest"].alias("stored_dest"),
-                        F.concat_ws(", ", dd, dy, dq).alias("differences"))
-
-    diffs = F.filter(F.transform(fs, diff), lambda d: d["differences"] != "")
+        "invoice", "sim_id", digits_only("sim_id").alias("_sim"), "sku", F.col("order_dest").alias("dest"), "status",
+        F.array("order_dest", *tail).alias("_ordered"))
+    fact = facts.filter(F.col("sim_id") != "").select(F.col("sim_id").alias("_sim"), "package", "sku", F.array("dest", *tail).alias("parts"))
+    per_sim = fact.join(failed.select("_sim").distinct(), "_sim", "left_semi").groupBy("_sim").agg(
+        F.sort_array(F.collect_set("package")).alias("_packages"),
+        F.sort_array(F.collect_set(F.struct("sku", "parts"))).alias("_skus"))
+    opens = open_subs.select(F.col("sim_id").alias("_sim")).filter(F.col("_sim") != "").distinct().withColumn("_open", F.lit(True))
+    j = failed.join(per_sim, "_sim", "left").join(opens, "_sim", "left")
+
+    def differing(stored: Column) -> Column:
+        each = [F.struct(F.lit(name).alias("part"), F.get("_ordered", i).alias("ordered"), F.get(stored["parts"], i).alias("stored"))
+                for i, name in enumerate(SKU_PARTS)]
+        return F.struct(stored["sku"].alias("sku"), F.filter(
+            F.array(*each), lambda d: ~d["ordered"].eqNullSafe(d["stored"])).alias("differences"))
+
+    near = F.filter(F.transform("_skus", differing), lambda c: F.size(c["differences"]) > 0)
+    first = lambda found, n: F.coalesce(F.slice(found, 1, n), F.array())
     return j.select(
-        "invoice", "sim_id", "sku", F.col("order_dest").alias("dest"), F.col("status").alias("reason"),
-        F.col("_pk").isNotNull().alias("sim_in_facts"),
-        F.coalesce(F.col("_open"), F.lit(False)).alias("sim_in_open"),
-        F.slice(F.coalesce(F.col("_pk"), F.array().cast("array<string>")), 1, packages).alias("packages"),
-        F.slice(F.transform(fs, lambda s: s["f_sku"]), 1, packages).alias("fact_skus"),
-        F.slice(diffs, 1, candidates).alias("candidates"),
-    )
+        "invoice", "sim_id", "sku", "dest", F.col("status").alias("reason"), F.col("_packages").isNotNull().alias("sim_in_facts"),
+        F.coalesce("_open", F.lit(False)).alias("sim_in_open"), first(F.col("_packages"), packages).alias("packages"),
+        first(F.transform("_skus", lambda s: s["sku"]), packages).alias("fact_skus"), first(near, candidates).alias("candidates"))
 
 
 def suggest_aliases(classified: DataFrame, facts: DataFrame, aliases: DataFrame, examples: int = 3) -> DataFrame:
@@ -292,7 +286,7 @@ def suggest_aliases(classified: DataFrame, facts: DataFrame, aliases: DataFrame,
     the pair with the most SIMs (ties: smallest stored dest) is proposed.
     """
     failed = classified.filter(F.col("status").isin("ACTIVE", "NO_ORDER_DATA")).select(
-        "sim_id", F.col("order_dest")).filter(F.col("order_dest").isNotNull()).distinct()
+        digits_only("sim_id").alias("sim_id"), "order_dest").filter("order_dest is not null and sim_id <> ''").distinct()
     f = facts.select("sim_id", F.col("dest").alias("stored_dest"), F.col("sku").alias("f_sku"))
     pairs = failed.join(f, "sim_id").filter(F.col("order_dest") != F.col("stored_dest"))
     g = pairs.groupBy("order_dest", "stored_dest").agg(
@@ -459,13 +453,14 @@ def area_shares(area_mb: DataFrame, rates: DataFrame) -> DataFrame:
 
 def order_breakdown(accepted: DataFrame, lines: DataFrame) -> DataFrame:
     """Accepted orders with their subscription's area list; 'UNKNOWN' when it has none."""
-    j = accepted.select("invoice", "sim_id", "package").join(lines, ["sim_id", "package"], "left")
+    lines = lines.withColumnRenamed("sim_id", "_sim")
+    j = accepted.select("invoice", "sim_id", digits_only("sim_id").alias("_sim"), "package").join(lines, ["_sim", "package"], "left")
     return j.select("invoice", "sim_id", F.coalesce(F.col("breakdown"), F.lit("UNKNOWN")).alias("breakdown"))
 
 
 def sold_vs_visited(margins: DataFrame, area_mb: DataFrame, labels: DataFrame) -> DataFrame:
     """MB per (sold dest, visited country) with its share of the dest's MB, in percent (2 places)."""
-    sold = margins.select("sim_id", "package", "dest").filter(F.col("package").isNotNull()).distinct()
+    sold = margins.select(digits_only("sim_id").alias("sim_id"), "package", "dest").filter(F.col("package").isNotNull()).distinct()
     j = sold.join(area_mb.select("sim_id", "package", "area", "usage_mb"), ["sim_id", "package"]).join(
         labels.select("area", "country"), "area", "left")
     g = j.groupBy("dest", "country").agg(F.sum("usage_mb").alias("mb"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamledger import config
+from roamledger.functions import digits_only
 from roamledger.operators import clean, dimensions, reconcile, usage
 from roamledger.operators.incremental import update_backlog
 from roamledger.plans.ledger import Ledger
@@ -124,7 +125,7 @@ class MarginRun:
     @cached_property
     def area_mb(self) -> DataFrame:
         """MB per (sim_id, package, area) of the matched subscriptions, usage dates inside the fact's dates."""
-        keys = self.accepted.select("sim_id", "package").filter(F.col("package").isNotNull()).distinct()
+        keys = self.accepted.select(digits_only("sim_id").alias("sim_id"), "package").filter(F.col("package").isNotNull()).distinct()
         iv = self.led.intervals.join(keys, ["sim_id", "package"], "left_semi")
         att = usage.attribute_usage(self.led.usage, iv, self.led.bucket_days, by_date=True)
         return att.filter(F.col("area").isNotNull()).groupBy("sim_id", "package", "area").agg(
