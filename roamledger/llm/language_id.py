@@ -7,6 +7,7 @@ pair of languages of that family votes on the language.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -71,13 +72,15 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             yield pd.DataFrame({"label": b.label, "priority": b.priority,
-                                "x": [letter_grams(t).astype(np.float16).tobytes() for t in b.text]})
+                                "x": [zlib.compress(letter_grams(t).astype(np.float16).tobytes(), 1) for t in b.text]})
 
     picked = balanced_priority(rows, "label", ["id"], sample_rows).select("text", "label", "priority")
     sample = lowest(picked.mapInPandas(grams, "label string, priority double, x binary"), sample_rows).toPandas()
     if sample.empty:
         return LanguageModel([], np.zeros((DIM, 0), np.float32), [])
-    x = np.stack([np.frombuffer(b, np.float16) for b in sample.x]).astype(np.float32)
+    x = np.empty((len(sample), DIM), np.float32)
+    for row, packed in zip(x, sample.x):
+        row[:] = np.frombuffer(zlib.decompress(packed), np.float16)
     label = sample.label.to_numpy(str)
     of = {lang: f for f, langs in families.items() for lang in langs}
     groups: dict[str, list[str]] = {}
@@ -87,8 +90,7 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
     pairs = []
     for langs in groups.values():
         for a, b in combinations(langs, 2):
-            mine = (label == a) | (label == b)
-            pairs.append((a, b, *_fit_svm(x[mine], np.where(label[mine] == a, 1.0, -1.0).astype(np.float32))))
+            pairs.append((a, b, *_fit_svm(x, (label == a).astype(np.float32) - (label == b))))
     return LanguageModel(list(groups.values()), _fit_softmax(x, family, len(groups)), pairs)
 
 
@@ -109,7 +111,10 @@ def _softmax(z: np.ndarray) -> np.ndarray:
 
 
 def _fit_svm(x: np.ndarray, y: np.ndarray, steps: int = 4000, reg: float = 1e-4) -> tuple[np.ndarray, float, float]:
-    """Averaged stochastic subgradient descent on the hinge loss; also the slope of its probability."""
+    """Averaged stochastic subgradient descent on the hinge loss; also the slope of its probability.
+
+    Rows of ``x`` whose ``y`` is 0 take no part.
+    """
     rng = np.random.default_rng(0)
     w, mean, b, mean_b = np.zeros(x.shape[1], np.float32), np.zeros(x.shape[1], np.float32), 0.0, 0.0
     sides = [np.flatnonzero(y > 0), np.flatnonzero(y < 0)]
@@ -122,7 +127,7 @@ def _fit_svm(x: np.ndarray, y: np.ndarray, steps: int = 4000, reg: float = 1e-4)
         if t > steps // 2:
             mean, mean_b = mean + w, mean_b + b
     w, b = mean / (steps - steps // 2), mean_b / (steps - steps // 2)
-    margin = y * (x @ w + b)
+    margin = (y * (x @ w + b))[y != 0]
     slope = min((0.5, 1.0, 2.0, 4.0, 8.0), key=lambda k: float(np.logaddexp(0, -k * margin).mean()))
     return w, b, slope
 
