@@ -3,7 +3,8 @@
 Filters of several widths slide over the words of the whole text, each keeps its strongest response
 (max pooling), and a logistic layer weighs them. The network is trained in numpy on a bounded sample;
 scoring runs in the tasks. Each language gets its own decision threshold, because one cut-off for all
-languages favours those with the most labels. The language is judged from common words of the text.
+languages favours those with the most labels. All labelled documents that the network did not learn from
+set the thresholds. The language is judged from common words of the text.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ BUCKET_BITS = 20
 WIDTHS = (1, 2, 3)
 FILTERS = 6
 DIM = 8
+#: Outputs of labelled documents are counted in steps of 1 / STEPS, up to FAR either way.
+STEPS, FAR = 64, 30
 
 
 @dataclass
@@ -72,7 +75,8 @@ def _buckets(words: np.ndarray) -> np.ndarray:
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id",
                        label_col: str = "toxic", sample_rows: int = 8000, min_docs: int = 3,
                        epochs: int = 6) -> ToxicityModel | None:
-    """Trains on at most ``sample_rows`` labelled documents, as many toxic ones as others if there are.
+    """Trains on at most ``sample_rows`` labelled documents, as many toxic ones as others if there are, and sets
+    the thresholds on all other labelled documents.
 
     A document with several labels counts as toxic if one of them says so; null labels and labels
     without a document teach nothing. Words of fewer than ``min_docs`` sampled documents share one
@@ -82,42 +86,62 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, text_col: str = "text
     truth = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
              .where("id is not null and label is not null").groupBy("id").agg(F.max("label").alias("label")))
     picked = lowest(balanced_priority(truth, "label", ["id"], sample_rows), sample_rows)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    kind = f"id {texts.schema['id'].dataType.simpleString()}"
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             words = [_words(t) for t in b.text]
-            yield pd.DataFrame({"label": b.label, "priority": b.priority, "lang": [_language(w) for w in words],
+            yield pd.DataFrame({"id": b.id, "label": b.label, "priority": b.priority,
                                 "words": [_buckets(w).tobytes() for w in words]})
 
     # the sample has a fixed bound, so it is sent to the documents, which stay where they are
-    rows = lowest(texts.join(F.broadcast(picked), "id").select("text", "label", "priority")
-                  .mapInPandas(hashed, "label int, priority double, lang int, words binary"), sample_rows).toPandas()
+    rows = lowest(texts.join(F.broadcast(picked), "id").select("id", "text", "label", "priority")
+                  .mapInPandas(hashed, f"{kind}, label int, priority double, words binary"), sample_rows).toPandas()
     if rows.label.nunique() < 2:
         return None
     x = [np.frombuffer(b, np.int32) for b in rows.words]
-    y, lang = (rows.label.to_numpy() > 0).astype(np.float64), rows.lang.to_numpy()
-    tune = np.arange(len(y)) % 5 == 0  # rows are in hash order
-    model = _train([w for w, t in zip(x, tune) if not t], y[~tune], min_docs, epochs)
-    # where few documents remain for tuning, the training documents set the thresholds as well
-    used = tune if y[tune].sum() >= 50 else np.ones(len(y), bool)
-    z = np.array([_logit(model, w) for w, u in zip(x, used) if u])
-    overall = _threshold(z, y[used], 0.0)
-    model.thresholds = np.array([_threshold(z[lang[used] == i], y[used][lang[used] == i], overall)
-                                 for i in range(len(COMMON_WORDS) + 1)])
+    y = (rows.label.to_numpy() > 0).astype(np.float64)
+    kept = np.arange(len(y)) % 5 == 0  # rows are in hash order; these are kept for the thresholds, like those not sampled
+    model = _train([w for w, t in zip(x, kept) if not t], y[~kept], min_docs, epochs)
+
+    def outputs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            words = [_words(t) for t in b.text]
+            z = np.array([_logit(model, _buckets(w)) for w in words])
+            yield pd.DataFrame({"id": b.id, "lang": [_language(w) for w in words],
+                                "step": np.floor(np.clip(z, -FAR, FAR) * STEPS).astype(np.int32)})
+
+    learned = docs.sparkSession.createDataFrame([(i,) for i in sorted(set(rows.id[~kept].tolist()))], kind)
+    # texts are scored where they are, so that only numbers are sent to the labels
+    scored = (texts.mapInPandas(outputs, f"{kind}, lang int, step int").join(truth, "id")
+              .join(F.broadcast(learned.withColumn("learned", F.lit(True))), "id", "left"))
+    counts = scored.groupBy("lang", "step", (F.col("label") > 0).alias("toxic"),
+                            F.coalesce("learned", F.lit(False)).alias("learned")).agg(F.count("*").alias("n")).toPandas()
+    overall = _threshold(counts, 0.0)
+    model.thresholds = np.array([_threshold(counts[counts.lang == i], overall) for i in range(len(COMMON_WORDS) + 1)])
     return model
 
 
-def _threshold(z: np.ndarray, y: np.ndarray, default: float) -> float:
-    """The logit that splits toxic from other documents with the best F1; ``default`` below 10 toxic ones."""
-    if y.sum() < 10 or y.all():
+def _threshold(counts: pd.DataFrame, default: float) -> float:
+    """The logit that splits toxic from other documents with the best F1, from the number ``n`` of documents by
+    ``step``, ``toxic`` and ``learned``; ``default`` below 10 toxic ones that the network did not learn from.
+
+    Those not learned from stand for all with the same label: the network learns from more toxic documents than
+    their share, and without this weight the rest would hold too few.
+    """
+    new = counts[~counts.learned]
+    toxic = new.toxic.to_numpy()
+    if new.n[toxic].sum() < 10 or toxic.all():
         return default
-    order = np.argsort(-z, kind="stable")
-    hits = np.cumsum(y[order])
-    f1 = 2 * hits / (np.arange(1, len(y) + 1) + y.sum())
-    f1[:-1][np.diff(z[order]) == 0] = 0
-    best = int(f1.argmax())
-    return float(z[order][best: best + 2].mean())
+    weight = [counts.n[counts.toxic == k].sum() / new.n[toxic == k].sum() for k in (False, True)]
+    steps, at = np.unique(-new.step.to_numpy(), return_inverse=True)
+    n = new.n.to_numpy() * np.where(toxic, weight[1], weight[0])
+    hits, found = np.cumsum(np.bincount(at, n * toxic)), np.cumsum(np.bincount(at, n))
+    best = int((2 * hits / (found + hits[-1])).argmax())
+    low = -steps[best]
+    below = -steps[best + 1] + 1 if best + 1 < len(steps) else low
+    return float(low + below) / 2 / STEPS
 
 
 def _train(x: list[np.ndarray], y: np.ndarray, min_docs: int, epochs: int, rate: float = 0.05) -> ToxicityModel:

@@ -106,6 +106,21 @@ def test_toxicity_without_labels(spark, insults):
     assert {r.score for r in toxicity.score_toxicity(docs, None).collect()} == {0.0}
 
 
+def test_thresholds_follow_the_share_of_toxic_documents_and_not_the_sample(spark):
+    """One made-up insult is a weak sign: half of the toxic documents hold it, and one in twelve others."""
+    rng, rows = random.Random(4), []
+    for i in range(6000):
+        toxic = i % 20 == 0
+        insult = rng.random() < (0.5 if toxic else 1 / 12)
+        rows.append((i, sentence(rng, "en", 20) + (" blorgface" if insult else "") + (" knarzkopf" if toxic and i % 40 else ""), int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity_model(table, table, sample_rows=600)
+    got = toxicity.score_toxicity(table, model).join(table, "doc_id").collect()
+    hits = sum(r.score >= 0.5 and r.toxic for r in got)
+    found = sum(r.score >= 0.5 for r in got)
+    assert 2 * hits / (found + 300) >= 0.6
+
+
 def test_max_pooling_reaches_every_block_of_a_long_text(spark, insults):
     model = toxicity.fit_toxicity_model(*insults)
     clean = "the house and the river " * 200
