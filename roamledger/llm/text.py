@@ -45,14 +45,16 @@ def mix(h: np.ndarray) -> np.ndarray:
 def word_hashes(data: bytes) -> np.ndarray:
     """The 64-bit hash of each space-separated word of ``data``, in order.
 
-    A polynomial of the word's bytes, taken for all words at once from running sums.
+    A polynomial of the word's bytes, taken for all words at once from running sums. The sum of a word that
+    goes on in the next block is carried there.
     """
     if not _powers:
         with np.errstate(over="ignore"):
             _powers["up"] = np.cumprod(np.full(BLOCK + 1, _P, np.uint64))
             _powers["down"] = np.cumprod(np.full(BLOCK + 1, pow(_P, -1, 1 << 64), np.uint64))
-    out = []
+    out, at, begun, carried = [], 0, None, 0  # carried: bytes so far of a word that the last block ended within
     for part in blocks(data):
+        at += len(part)
         a = np.frombuffer(part, np.uint8)
         inside = np.zeros(len(a) + 2, np.int8)
         inside[1:-1] = a != 32
@@ -62,7 +64,15 @@ def word_hashes(data: bytes) -> np.ndarray:
         start, end = edges[::2], edges[1::2]
         total = np.zeros(len(a) + 1, np.uint64)
         np.cumsum(a * _powers["up"][: len(a)], out=total[1:])
-        out.append(mix((total[end] - total[start]) * _powers["down"][start]))
+        sums = (total[end] - total[start]) * _powers["down"][start]
+        if carried:
+            sums[:1] = begun + sums[:1] * np.uint64(pow(_P, carried, 1 << 64))
+        if data[at: at + 1] in (b"", b" "):
+            carried = 0
+        else:
+            carried = int(end[-1] - start[-1]) + (carried if len(sums) == 1 else 0)
+            begun, sums = sums[-1:], sums[:-1]
+        out.append(mix(sums))
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 

@@ -65,6 +65,14 @@ def test_word_hashes_depend_on_the_word_alone():
     assert len(word_hashes(b"   ")) == 0
 
 
+def test_a_word_of_several_blocks_is_one_word():
+    long = b"ab1" * 1_000_000
+    alone = word_hashes(long)
+    assert len(alone) == 1
+    assert word_hashes(b"some words " + long + b" end").tolist() == [word_hash("some"), word_hash("words"), alone[0], word_hash("end")]
+    assert len({alone[0], *word_hashes(long + b"a").tolist(), *word_hashes(b"a" + long).tolist()}) == 3
+
+
 def test_sample_is_even_over_labels_and_bounded(spark):
     rows = spark.range(20_000).selectExpr("id", "if(id % 100 = 0, 'rare', 'common') as label")
     got = {r[0]: r[1] for r in balanced_priority(rows, "label", ["id"], 300).groupBy("label").count().collect()}
