@@ -4,6 +4,9 @@ Vectors that see the same pivots in the same order are near each other. The inde
 vector, its nearest pivots in order, and posts it under each of them. A query gathers the vectors on the lists
 of its own pivots, ranks them by how far the pivots' places differ (Spearman's footrule), and computes exact
 scores for the best ranked alone.
+
+Long vectors can have a large inner product at a wide angle. So each indexed vector gets one more component that
+makes all equally long, and queries get a zero there: then the smallest angle is the largest inner product.
 """
 
 from __future__ import annotations
@@ -33,6 +36,12 @@ def usable(vector: Column) -> Column:
     return F.coalesce(~bad & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def even_length(x: np.ndarray, longest: float) -> np.ndarray:
+    """The rows of ``x``, none longer than ``longest``, as unit vectors of one more dimension."""
+    x = x / longest
+    return np.column_stack([x, np.sqrt(np.maximum(0, 1 - np.square(x).sum(1)))])
+
+
 def spread_out(x: np.ndarray, n: int) -> np.ndarray:
     """``n`` of the unit vectors ``x``, each the farthest from those before it, so that near copies don't crowd them."""
     chosen, closest = [0], x @ x[0]
@@ -88,10 +97,11 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "v
     first = F.row_number().over(Window.partitionBy("same", "x").orderBy("id"))
     few = rows.withColumn("n", first).where(F.col("n") <= k + 1)
     distinct = checkpointed(few.groupBy("same", "x").agg(F.sort_array(F.collect_list("id")).alias("ids")))
-    shards = -(-distinct.count() // shard_rows)
+    length = F.sqrt(F.aggregate("x", F.lit(0.0), lambda total, v: total + v * v))
+    whole = distinct.agg(F.count("*").alias("n"), F.max(length).alias("longest")).first()
+    shards = -(-whole.n // shard_rows)
     chosen = distinct.orderBy(F.xxhash64("same", F.lit("pivot"))).limit(CHOICE * pivots).select("x").collect()
-    centre = np.array([r.x for r in chosen], np.float32)
-    centre = spread_out(centre / np.linalg.norm(centre, axis=1, keepdims=True), pivots)
+    centre = spread_out(even_length(np.array([r.x for r in chosen]), whole.longest).astype(np.float32), pivots)
 
     asked = checkpointed(clean(queries).where(F.size("x") == size.n).dropDuplicates(["id"]))
     blocks = -(-asked.count() // query_rows) or 1
@@ -108,7 +118,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "v
         x = np.stack(part.x.to_numpy())
         single, longest = x.astype(np.float32), np.linalg.norm(x, axis=1).max()
         most = max(20 * k, int(rerank * len(x)))
-        known = nearest_pivots(x, centre, places)
+        known = nearest_pivots(even_length(x, whole.longest), centre, places)
         at, place = np.divmod(np.arange(known.size), known.shape[1])
         order = np.argsort(known.ravel(), kind="stable")
         ends = np.searchsorted(known.ravel()[order], np.arange(len(centre) + 1))
@@ -116,7 +126,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "v
         found = []
         for block in blocks.itertuples():
             q = np.asarray(block.x).reshape(len(block.id), -1)
-            for query, v, near in zip(block.id, q, nearest_pivots(q, centre, places)):
+            for query, v, near in zip(block.id, q, nearest_pivots(q, centre[:, :-1], places)):
                 far = footrule(postings, near, len(x))
                 best = np.argpartition(far, most)[:most] if len(far) > most else np.arange(len(far))
                 if len(best) > k + 1:  # single precision leaves out those that can't be among the k

@@ -189,6 +189,18 @@ def test_the_index_finds_nine_in_ten_neighbours(spark):
     assert len(found & want) / len(want) >= 0.9
 
 
+def test_the_index_finds_long_vectors_at_wide_angles(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(6000, 64))
+    x *= np.exp(rng.normal(0, 1.5, (6000, 1))) / np.linalg.norm(x, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = permutation_index.search(table, table.where("vec_id % 60 = 0")).collect()
+    found = {(r.query_id, r.vec_id) for r in got}
+    want = {(q, i) for q in range(0, 6000, 60) for i in nearest(x, q, 20)}
+    recall = len(found & want) / len(want)
+    assert recall >= 0.95
+
+
 def test_few_or_no_vectors(vectors):
     table, _ = vectors
     few = table.where("vec_id in (1, 2, 3, 1001)")
