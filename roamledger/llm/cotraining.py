@@ -1,14 +1,14 @@
 """Document quality by co-training on two views: what a text looks like, and what is known about its page.
 
 Few documents have a label. Each view's classifier labels the unlabelled documents it is surest of for the
-other view, which then learns from them, over several rounds. In the end both are calibrated on labelled
+other view, which then learns from them, over several rounds. They come from the whole corpus. In the end both are calibrated on labelled
 documents that neither learned from, and their evidence is added up.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from roamledger.llm.sampling import balanced_priority, lowest
 from roamledger.llm.text import BLOCK
+from roamledger.sources.store import checkpointed
 
 TEXT_DIM, PAGE_DIM = 1024, 512
 #: Classes of bytes for text patterns: letters by case, digits, other bytes as themselves.
@@ -94,33 +95,77 @@ def _calibrate(z: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return min(((k, shift_for(k)) for k in (0.0, 0.1, 0.2, 0.4, 0.6, 0.8, 1.0, 1.5, 2.0)), key=lambda ks: loss(*ks))
 
 
-def co_train(views: list[np.ndarray], y: np.ndarray, pools: list[np.ndarray], rounds: int = 5,
-             share: float = 0.05) -> list[np.ndarray]:
-    """Weights of both views. In each round, each hands the other its surest ``share`` of the pool, in the
-    proportion of the true labels."""
+def co_train(views: list[np.ndarray], y: np.ndarray, surest: Callable[..., np.ndarray], count: int,
+             rounds: int = 5) -> list[np.ndarray]:
+    """Weights of both views. In each round, each hands the other the ``count`` documents it is surest of, in the
+    proportion of the true labels.
+
+    ``surest(weights, view, bad, good)`` finds them among those without a label that it hasn't given before, and
+    returns what the other view sees of them, the bad ones first.
+    """
     sets = [(v, y) for v in views]
-    left = np.ones(len(pools[0]), bool)
-    for _ in range(rounds):
+    good = int(round(count * y.mean()))
+    label = np.repeat([0.0, 1.0], [count - good, good])
+    for _ in range(rounds if count else 0):
         weights = [_fit(*s) for s in sets]
-        n = max(1, int(share * len(left)))
-        good = int(round(n * y.mean()))
         for k in (0, 1):
-            at = np.flatnonzero(left)
-            if len(at) < 2 * n:
+            found = surest(weights, k, count - good, good)
+            if len(found) < count:
                 return weights
-            order = at[np.argsort(pools[k][at] @ weights[k], kind="stable")]
-            picked = np.concatenate([order[: n - good], order[len(order) - good:]])
-            label = np.repeat([0.0, 1.0], [n - good, good])
             x, known = sets[1 - k]
-            sets[1 - k] = np.concatenate([x, pools[1 - k][picked]]), np.concatenate([known, label])
-            left[picked] = False
+            sets[1 - k] = np.concatenate([x, found]), np.concatenate([known, label])
     return [_fit(*s) for s in sets]
 
 
+def _surest_of(rows: DataFrame, truth: DataFrame) -> Callable[..., np.ndarray]:
+    """``surest`` of ``co_train`` over all ``rows`` (id, text, page) whose id has no label. Copies count once."""
+    rows = rows.withColumn("copy", F.xxhash64("text", "page"))
+    taken: set[int] = set()
+    last = {}
+
+    def outputs(weights: list[np.ndarray]) -> DataFrame:
+        def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for b in batches:
+                yield pd.DataFrame({"id": b.id, "copy": b["copy"], "z0": [float(text_view(t) @ weights[0]) for t in b.text],
+                                    "z1": [float(page_view(_values(p)) @ weights[1]) for p in b.page]})
+
+        kind = rows.schema["id"].dataType.simpleString()
+        # texts are scored where they are, so that only numbers are sent to the labels
+        scored = rows.select(F.col("id").cast("string"), "copy", "text", "page").mapInPandas(
+            score, "id string, copy long, z0 double, z1 double").withColumn("id", F.col("id").cast(kind))
+        return checkpointed(scored.join(truth, "id", "left_anti").groupBy("copy").agg(F.min("z0").alias("z0"), F.min("z1").alias("z1")))
+
+    def surest(weights: list[np.ndarray], view: int, bad: int, good: int) -> np.ndarray:
+        if last.get("weights") is not weights:
+            last.update(weights=weights, scored=outputs(weights))
+        picked = []
+        for order, n in ((F.asc(f"z{view}"), bad), (F.desc(f"z{view}"), good)):
+            best = last["scored"].orderBy(order, "copy").limit(n + len(taken)).select("copy").collect()
+            new = [r[0] for r in best if r[0] not in taken][:n]
+            taken.update(new)
+            picked += new
+        if len(picked) < bad + good:
+            return np.zeros((0, 1))
+        place = rows.sparkSession.createDataFrame(list(zip(picked, range(len(picked)))), "copy long, place int")
+        each = rows.join(F.broadcast(place), "copy").groupBy("place").agg(F.first(F.struct("text", "page")).alias("r"))
+
+        def other(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for b in batches:
+                x = [page_view(_values(p)) for p in b.page] if view == 0 else [text_view(t) for t in b.text]
+                yield pd.DataFrame({"place": b.place, "x": [v.astype(np.float16).tobytes() for v in x]})
+
+        got = each.select("place", "r.*").mapInPandas(other, "place int, x binary").toPandas().sort_values("place")
+        return np.stack([np.frombuffer(x, np.float16) for x in got.x]).astype(float)
+
+    return surest
+
+
 def fit_quality_model(docs: DataFrame, labels: DataFrame, page_cols: Sequence[str] = ("lang", "source", "n_chars"),
                       text_col: str = "text", id_col: str = "doc_id", label_col: str = "quality",
-                      sample_rows: int = 4000, pool_rows: int = 4000) -> QualityModel | None:
-    """Fits on at most ``sample_rows`` labelled and ``pool_rows`` other documents.
+                      sample_rows: int = 4000, exchanged: int = 200) -> QualityModel | None:
+    """Fits on at most ``sample_rows`` labelled documents, and on those of all others that a view is surest of.
+
+    In each round a view hands over ``exchanged`` documents, or one in twenty if there are few.
 
     A document with several labels counts as good only if all say so; null labels teach nothing. Returns
     None if the sample lacks good or bad documents.
@@ -148,11 +193,11 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, page_cols: Sequence[st
     text, page, y = sample(rows.join(F.broadcast(picked), "id"), sample_rows)
     if len(set(y)) < 2:
         return None
-    pool = sample(balanced_priority(rows.withColumn("label", F.lit(0)), "label", ["id"], pool_rows), pool_rows)
+    others = rows.select("id").join(truth, "id", "left_anti").count()
     tune = np.arange(len(y)) % 5 == 0
     if len(set(y[tune])) < 2 or len(set(y[~tune])) < 2:
         tune = np.zeros(len(y), bool)
-    weights = co_train([text[~tune], page[~tune]], y[~tune], [pool[0], pool[1]])
+    weights = co_train([text[~tune], page[~tune]], y[~tune], _surest_of(rows, truth), min(exchanged, others // 20))
     used = tune if tune.any() else ~tune
     odds = lambda p: float(np.log(p / (1 - p)))
     base = odds((y[used].sum() + 1) / (used.sum() + 2))

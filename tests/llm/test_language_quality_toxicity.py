@@ -165,6 +165,17 @@ def test_quality_from_both_views(spark, pages):
     assert all(0 <= r[c] <= 1 for r in got for c in ("text_score", "page_score", "score"))
 
 
+def test_the_surest_documents_come_from_the_whole_corpus_without_labelled_ones_and_copies(spark):
+    rows = spark.range(6001).selectExpr("id", "repeat('w ', greatest(1, least(id, 5999) - 5990)) as text",
+                                        "struct(cast(least(id, 5999) as string) as url) as page")
+    weights = [np.zeros(cotraining.TEXT_DIM + 4), np.zeros(cotraining.PAGE_DIM + 1)]
+    weights[0][cotraining.TEXT_DIM + 2] = -1  # the more words, the worse
+    surest = cotraining._surest_of(rows, spark.createDataFrame([(5998, 1)], "id long, label int"))
+    pages = lambda *urls: np.stack([cotraining.page_view([u]) for u in urls])
+    assert np.array_equal(surest(weights, 0, 3, 0), pages("5999", "5997", "5996"))
+    assert np.array_equal(surest(weights, 0, 1, 0), pages("5995"))
+
+
 def test_quality_without_labels(spark, pages):
     docs, labels = pages
     assert cotraining.fit_quality_model(docs, labels.where("quality = 1"), ["source"]) is None
@@ -178,6 +189,15 @@ def test_each_view_learns_from_the_other():
     a, b = view(), view()
     few = slice(0, 30)
     alone = cotraining._fit(a[few], y[few])
-    both = cotraining.co_train([a[few], b[few]], y[few], [a[30:2000], b[30:2000]])[0]
+    left = set(range(30, 2000))
+
+    def surest(weights, view, bad, good):
+        z = (a, b)[view] @ weights[view]
+        order = sorted(left, key=lambda i: z[i])
+        picked = order[:bad] + order[len(order) - good:]
+        left.difference_update(picked)
+        return (b, a)[view][picked]
+
+    both = cotraining.co_train([a[few], b[few]], y[few], surest, 98)[0]
     right = lambda w: np.mean((a[2000:] @ w > 0) == (y[2000:] > 0))
     assert right(both) > right(alone)
