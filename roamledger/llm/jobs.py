@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamledger.llm import cotraining, decontamination, language_id, lm_score, packing, permutation_index
-from roamledger.llm import secret_ledger, simhash, toxicity, virtual_slots
+from roamledger.llm import collocations, cotraining, decontamination, exact_dedup, language_id, lm_score, packing
+from roamledger.llm import permutation_index, secret_ledger, simhash, toxicity, virtual_slots, whitening
 from roamledger.llm.sampling import fold
 from roamledger.sources.store import new_run_dir
 from roamledger.sources.tables import read_table
@@ -98,3 +98,22 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, by inner product."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return permutation_index.search(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the one that stays of those with the same text."""
+    return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def phrases_that_stick(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents").select("text", "lang"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's whitened coordinates on the four main components of the distinct vectors."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors)
+    return whitening.whiten(vectors, model).select(
+        "vec_id", "component", F.lit(model.rows).cast("long").alias("n"), F.col("deviation").cast("long").alias("deviation"),
+        "whitened", "explained", F.lit(model.identity_error).alias("identity_error"))

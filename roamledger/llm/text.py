@@ -63,7 +63,7 @@ def word_hashes(data: bytes) -> np.ndarray:
             continue
         start, end = edges[::2], edges[1::2]
         total = np.zeros(len(a) + 1, np.uint64)
-        np.cumsum(a * _powers["up"][: len(a)], out=total[1:])
+        np.cumsum((a + np.uint64(1)) * _powers["up"][: len(a)], out=total[1:])  # 1 more, so that NUL counts
         sums = (total[end] - total[start]) * _powers["down"][start]
         if carried:
             sums[:1] = begun + sums[:1] * np.uint64(pow(_P, carried, 1 << 64))

@@ -63,6 +63,7 @@ def test_word_hashes_depend_on_the_word_alone():
     assert set(word_hashes(long)[1::2].tolist()) == {word_hash("word")}
     assert len(set(word_hashes(b"ab ba abc cab acb \xc3\xa9").tolist())) == 6
     assert len(word_hashes(b"   ")) == 0
+    assert len(set(word_hashes(b"a a\0 \0a \0 \0\0").tolist()) | {0}) == 6
 
 
 def test_a_word_of_several_blocks_is_one_word():
