@@ -35,8 +35,8 @@ def _extract(c: Column, pattern: str, group: int = 1) -> Column:
 
 
 def package_days(package: Column) -> Column:
-    """First integer followed by optional spaces and 'Day' (case-sensitive); null if none."""
-    return _extract(package, RE_DAYS).cast("int")
+    """First integer followed by optional spaces and 'Day' (case-sensitive); null if none, or too large for an int."""
+    return _extract(package, RE_DAYS).try_cast("int")
 
 
 def quota_token(package: Column) -> Column:
@@ -101,28 +101,18 @@ def destination_patterns(destinations: DataFrame) -> DataFrame:
 
 
 def group_region_groups(destinations: DataFrame) -> DataFrame:
-    """Upper-cased group label -> region group, the first by position on conflict."""
-    return destinations.groupBy(F.upper("grp").alias("grp_upper")).agg(
-        F.min(F.struct("position", "region_group")).region_group.alias("region_group")
+    """Upper-cased group label -> region group, the last by position on conflict."""
+    return destinations.groupBy(F.upper("grp").alias("_upper")).agg(
+        F.max(F.struct("position", "region_group")).region_group.alias("grp_region_group")
     )
 
 
 def pattern_lookup(destinations: DataFrame) -> DataFrame:
-    """Exploded patterns with the group -> region-group lookup value attached."""
-    pats = destination_patterns(destinations)
-    lookup = group_region_groups(destinations)
-    return (
-        pats.join(F.broadcast(lookup), F.upper(pats["grp"]) == lookup["grp_upper"], "left")
-        .select(
-            "dest",
-            "pattern",
-            "grp",
-            "region",
-            pats["region_group"].alias("region_group"),
-            "position",
-            lookup["region_group"].alias("grp_region_group"),
-        )
-    )
+    """One row per destination and pattern as the map lists it, with the region group of the pattern's group label."""
+    patterns = destinations.select(
+        "dest", F.explode(F.array_distinct("patterns")).alias("pattern"), "grp", "region", "region_group", "position")
+    lookup = F.broadcast(group_region_groups(destinations))
+    return patterns.join(lookup, F.upper("grp") == F.col("_upper"), "left").drop("_upper")
 
 
 def tag_packages(packages: DataFrame, destinations: DataFrame) -> DataFrame:

@@ -97,7 +97,8 @@ def repair_upsert(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str
 
 def revalue(facts: DataFrame, fx: float = config.FX_IDR_PER_CNY, tolerance: float = 0.01) -> DataFrame:
     """Recompute IDR from CNY (half up, 2 places, decimal) where CNY > 0 and stored IDR is off."""
-    target = round_half_up_decimal(F.col("cost_cny") * F.lit(fx), 2)
+    exact = lambda c: c.cast("decimal(24,6)")  # both factors first: their product as doubles can fall below a tie
+    target = round_half_up_decimal(exact(F.col("cost_cny")) * exact(F.lit(fx)), 2)
     off = (F.col("cost_cny") > 0) & (
         F.abs(F.coalesce(F.col("cost_idr"), F.lit(0.0)) - F.col("cost_cny") * F.lit(fx)) > F.lit(tolerance)
     )
@@ -134,7 +135,7 @@ def update_backlog(backlog: DataFrame | None, unmatched: DataFrame, facts: DataF
     new = unmatched.filter(F.col("reason").isin(OPEN_REASONS)).withColumn("resolved", F.lit(False))
     new = new.select(*BACKLOG_COLUMNS)
     merged = append_new(backlog, new, ["invoice", "sim_id"])
-    costed = facts.filter(F.col("cost_cny").isNotNull()).select(
+    costed = facts.filter(F.col("cost_cny").isNotNull() & (F.col("sim_id") != "")).select(
         F.col("sim_id").alias("_sim"), F.col("sku").alias("_sku")).distinct()
     costed = costed.withColumn("_hit", F.lit(True))
     j = merged.join(costed, (digits_only("sim_id") == F.col("_sim")) & (F.col("sku") == F.col("_sku")), "left")

@@ -25,8 +25,10 @@ from roamledger.functions import (
     to_number,
 )
 from roamledger.operators.clean import first_per_key
+from roamledger.operators.model import join_null_safe
 
-ORDER_KEY = ["source", "invoice", "sim_id"]
+#: Names one order; a null invoice is a value like any other.
+ORDER_KEY = ["invoice", "sim_id"]
 
 MATCH_LABELS = {1: "SKU_MATCH", 2: "SKU_FALLBACK", 3: "COUNTRY_MATCH"}
 
@@ -158,6 +160,14 @@ def apply_overrides(orders: DataFrame, queue: DataFrame) -> DataFrame:
         "price", F.coalesce(manual, F.col("price"))).drop("_own", "_inv")
 
 
+def one_per_order(orders: DataFrame) -> DataFrame:
+    """Orders without the legacy rows that the order export holds as well, by (invoice, SIM), nulls equal."""
+    exported = orders.filter(F.col("source") == "order").select(*ORDER_KEY).withColumn("_exported", F.lit(True))
+    legacy = F.col("source") == "legacy"
+    marked = join_null_safe(orders, exported.distinct(), ORDER_KEY)
+    return marked.filter(~legacy | F.col("_exported").isNull()).drop("_exported")
+
+
 # ---------------------------------------------------------------- matching
 
 def order_sku_parts(orders: DataFrame, sku_cat: DataFrame) -> DataFrame:
@@ -207,7 +217,7 @@ def match_orders(orders: DataFrame, facts: DataFrame, labels: dict = MATCH_LABEL
         ).alias("m")
     )
     label = F.create_map(*[x for k, v in labels.items() for x in (F.lit(k), F.lit(v))])
-    j = orders.join(best, ORDER_KEY, "left")
+    j = join_null_safe(orders, best, ORDER_KEY)
     return j.select(
         *orders.columns,
         F.col("m.package").alias("package"),
@@ -233,7 +243,7 @@ def classify_matches(matched: DataFrame, open_skus: DataFrame) -> DataFrame:
         .filter((F.col("_osku") == F.col("sku")) | (F.col("_osku") == F.col("alias_sku")))
         .select(*ORDER_KEY).distinct().withColumn("_active", F.lit(True))
     )
-    j = matched.join(hits, ORDER_KEY, "left")
+    j = join_null_safe(matched, hits, ORDER_KEY)
     status = F.coalesce(
         F.col("match_type"),
         F.when(F.col("_active"), F.lit("ACTIVE")).otherwise(F.lit("NO_ORDER_DATA")),

@@ -211,14 +211,14 @@ def area_reach_approx(area_usage_df: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def reach_by_region(reach: DataFrame, destinations: DataFrame, region_group: str) -> DataFrame:
-    """Area reach for the groups of one region group; groups absent from the map count as OTHER."""
-    from roamledger.operators.dimensions import group_region_groups
-
-    lookup = group_region_groups(destinations)
-    r = reach.join(F.broadcast(lookup), F.upper(reach["grp"]) == lookup["grp_upper"], "left")
-    rg = F.coalesce(F.col("region_group"), F.lit("OTHER"))
-    kept = r.filter(rg == F.lit(region_group)).filter(F.col("sims") > 0)
-    return kept.select("grp", "area", "sims", "share")
+    """Area reach for the groups of one region group; groups absent from the map count as OTHER.
+
+    A group whose destinations lie in several region groups belongs to each of them.
+    """
+    of = destinations.groupBy(F.upper("grp").alias("_upper")).agg(F.collect_set("region_group").alias("_region_groups"))
+    known = reach.join(F.broadcast(of), F.upper("grp") == F.col("_upper"), "left")
+    inside = F.array_contains(F.coalesce("_region_groups", F.array(F.lit("OTHER"))), region_group)
+    return known.filter(inside & (F.col("sims") > 0)).select("grp", "area", "sims", "share")
 
 
 def _ratio_stats():

@@ -62,8 +62,9 @@ class MarginRun:
 
     @cached_property
     def priced(self) -> DataFrame:
-        """Every order and legacy row at its sale price, reviewer prices applied."""
+        """Every order once, legacy ones included, at its sale price, reviewer prices applied."""
         p = reconcile.apply_overrides(reconcile.sale_prices(self.attached), self.review_sheet)
+        p = reconcile.one_per_order(p)
         if self.orders_before is not None:
             p = p.filter(F.col("order_ts") < F.lit(str(self.orders_before)).cast("date").cast("timestamp_ntz"))
         return p

@@ -125,10 +125,8 @@ def area_label_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def destination_pattern_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exploded destination patterns; region_group is the group -> region-group lookup value
-    (the first destination by position among those sharing the upper-cased group label)."""
-    lk = dimensions.pattern_lookup(Tables(spark, data_dir).destination_map)
-    return lk.select("dest", "pattern", "grp", "region", F.col("grp_region_group").alias("region_group"), "position")
+    """Every destination's patterns, with the region group that reports give its group label."""
+    return dimensions.pattern_lookup(Tables(spark, data_dir).destination_map)
 
 
 def usage_pivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
