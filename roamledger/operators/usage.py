@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,7 +51,8 @@ def _bucket(date_col, bucket_days: int):
     return F.floor(F.unix_date(date_col) / F.lit(bucket_days)).cast("long")
 
 
-def attribute_usage(usage: DataFrame, intervals: DataFrame, bucket_days: int = 7, by_date: bool = False) -> DataFrame:
+def attribute_usage(usage: DataFrame, intervals: DataFrame, bucket_days: int = 7, by_date: bool = False,
+                    carry: Sequence[str] = ()) -> DataFrame:
     """Interval join: each reading goes to every interval of its SIM with ``start <= ts <= end``.
 
     The equi-key is (sim_id, time bucket) rather than sim_id alone: each interval is replicated to
@@ -58,7 +61,8 @@ def attribute_usage(usage: DataFrame, intervals: DataFrame, bucket_days: int = 7
     of one (AQE's skew-join split then handles any bucket that is still large). Readings outside
     every interval are dropped; intervals with a missing end, or ending before they start, match
     nothing. With ``by_date`` the reading's date is compared with the interval's start and end dates
-    instead of the reading's time (the grain the order area breakdown uses).
+    instead of the reading's time (the grain the order area breakdown uses). ``carry`` names further
+    columns of the readings to keep.
     """
     if by_date:
         valid = F.to_date("end_ts") >= F.to_date("start_ts")
@@ -71,7 +75,7 @@ def attribute_usage(usage: DataFrame, intervals: DataFrame, bucket_days: int = 7
     )
     iv_cols = [c for c in iv.columns if c not in ("sim_id", "_bucket")]
     iv = iv.select("sim_id", "_bucket", *[F.col(c).alias(f"_iv_{c}") for c in iv_cols])
-    u = usage.select("sim_id", "area", "ts", "usage_date", "usage_mb").withColumn(
+    u = usage.select("sim_id", "area", "ts", "usage_date", "usage_mb", *carry).withColumn(
         "_bucket", _bucket(F.col("usage_date"), bucket_days)
     )
     if by_date:
@@ -87,6 +91,7 @@ def attribute_usage(usage: DataFrame, intervals: DataFrame, bucket_days: int = 7
         "usage_date",
         "usage_mb",
         month_label(F.col("_iv_start_ts")).alias("month"),
+        *carry,
     )
 
 
