@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roamledger import config
 from roamledger.functions import digits_only
 from roamledger.operators import clean, dimensions, reconcile, usage
+from roamledger.operators.assignment import assign_costs
 from roamledger.operators.incremental import update_backlog
 from roamledger.plans.ledger import Ledger
 from roamledger.sources.sinks import write_bundle
@@ -85,10 +86,14 @@ class MarginRun:
         cat = self.led.catalog.select("package", "sku")
         return self.led.open_subscriptions.join(cat, "package").select("sim_id", "sku")
 
+    @cached_property
+    def matchable(self) -> DataFrame:
+        """Priced orders with the parts of their SKU by which they find their subscription."""
+        return reconcile.order_sku_parts(self.priced, self.sku_catalog)
+
     @cached_property
     def matched(self) -> DataFrame:
-        orders = reconcile.order_sku_parts(self.priced, self.sku_catalog)
-        return reconcile.match_orders(orders, self.facts)
+        return reconcile.match_orders(self.matchable, self.facts)
 
     @cached_property
     def classified(self) -> DataFrame:
@@ -211,6 +216,12 @@ def order_subscription_match(spark: SparkSession, data_dir: str) -> DataFrame:
         "invoice", "sim_id", "sku", "package", "start_ts", "cost_cny", "usage_mb", "quota_mb", "match_type")
 
 
+def order_cost_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with the one subscription whose cost it alone bears, for margins that count no cost twice."""
+    run = _run(spark, data_dir)
+    return assign_costs(checkpointed(run.matchable), run.facts)
+
+
 def match_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match type of matched orders; ACTIVE or NO_ORDER_DATA for the rest."""
     return _run(spark, data_dir).classified.select("invoice", "sim_id", "status")

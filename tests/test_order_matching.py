@@ -1,10 +1,13 @@
 """Which subscription bears an order's cost, on hand-worked rows. All orders are made up."""
 
 import datetime as dt
+import itertools
+import random
 
+import pandas as pd
 import pytest
 
-from roamledger.operators import dimensions, incremental, reconcile, usage
+from roamledger.operators import assignment, dimensions, incremental, reconcile, usage
 
 TS = dt.datetime
 FACT = ("sim_id string, package string, start_ts timestamp_ntz, end_ts timestamp_ntz, sku string, dest string, cost_cny double, "
@@ -75,3 +78,38 @@ def test_a_group_belongs_to_the_region_group_of_any_of_its_destinations(spark, d
 def test_a_very_long_day_count_is_no_day_count(spark):
     names = spark.createDataFrame([("A 99999999999 Days 1GB",), ("A 7 Days 1GB",)], "package string")
     assert [r.d for r in names.select(dimensions.package_days(names.package).alias("d")).collect()] == [None, 7]
+
+
+def best_assignment(pairs):
+    """All assignments of one SIM's orders compared one by one."""
+    orders, starts = sorted({p[0] for p in pairs}), sorted({p[1] for p in pairs})
+    known = {(o, s): rest for o, s, *rest in pairs}
+    best = None
+    for choice in itertools.product([*starts, None], repeat=len(orders)):
+        taken = [s for s in choice if s is not None]
+        chosen = [(o, s) for o, s in zip(orders, choice) if s is not None]
+        if len(set(taken)) == len(taken) and all(c in known for c in chosen):
+            rows = [known[c] for c in chosen]
+            score = ([-sum(r[0] == k for r in rows) for k in (1, 2, 3)], -sum(r[1] for r in rows), sum(r[2] for r in rows),
+                     [(s is None, s or 0) for s in choice])
+            best = min(best or (score, chosen), (score, chosen))
+    return best[1]
+
+
+def test_each_assignment_is_the_best_of_all():
+    rng = random.Random(5)
+    for _ in range(400):
+        n, m = rng.randrange(1, 5), rng.randrange(1, 5)
+        pairs = [(o, s, rng.randrange(1, 4), rng.random() < 0.5, rng.randrange(rng.choice([2, 40]))) for o in range(n) for s in range(m) if rng.random() < 0.8]
+        if pairs:
+            assert assignment.assign(pd.DataFrame(pairs, columns=["order", "start", "rank", "after", "days"])) == best_assignment(pairs)
+
+
+def test_no_cost_is_given_to_two_orders(spark):
+    b = "GK-B-7-1GB"
+    facts = spark.createDataFrame([fact("891", 3, cost=3.0), fact("891", 9, cost=9.0), fact("891", 9, b, 9.0), fact("892", 5), fact("892", 7), fact("", 5)], FACT)
+    orders = spark.createDataFrame([order("1", "891", 2), order(None, "891", 4), order("3", "891", 1, b), order("4", "892", 6), order("5", "N/A"), order("6", "892", None), order("7", None)], ORDER)
+    got = {r.invoice: (r.start_ts and r.start_ts.day, r.cost_cny, r.match_type) for r in assignment.assign_costs(orders, facts).collect()}
+    # two plans that start on the 9th are one, so the three orders of the first SIM share two
+    assert got == {"1": (3, 3.0, "SKU_MATCH"), None: (9, 9.0, "SKU_MATCH"), "3": (None, None, None), "4": (7, 1.0, "SKU_MATCH"),
+                   "5": (None, None, None), "6": (5, 1.0, "SKU_MATCH"), "7": (None, None, None)}
