@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roamledger.operators import pricing
 from roamledger.operators.audit import price_changes
+from roamledger.operators.consistent_prices import consistent_prices
 from roamledger.plans.ledger import Ledger
 from roamledger.plans.scoring import Scoring
 from roamledger.sources.store import TableStore, checkpointed, new_run_dir
@@ -199,6 +200,11 @@ def price_book_diff(spark: SparkSession, data_dir: str, cutoff: str = "2026-01-0
     return price_changes(*(store.version("price_steps", n) for n in numbers), STEP_NAMES)
 
 
+def consistent_price_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lowest prices that keep all pricing rules at once, where the stepwise book lets later rules undo earlier ones."""
+    return consistent_prices(_run(spark, data_dir).stage("list_prices"))
+
+
 def pricing_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole pricing run from raw usage and subscriptions to the published price book."""
     return _run(spark, data_dir).book
