@@ -1,8 +1,9 @@
 """Document quality by co-training on two views: what a text looks like, and what is known about its page.
 
-Few documents have a label. Each view's classifier labels the unlabelled documents it is surest of for the
-other view, which then learns from them, over several rounds. They come from the whole corpus. In the end both are calibrated on labelled
-documents that neither learned from, and their evidence is added up.
+Few documents have a label. Each view's classifier labels unlabelled documents for the other view, which then learns
+from them, over several rounds. They come from the whole corpus, and only those count that the classifier is certain
+of; one that knows no more than the share of good documents hands over nothing. Both are calibrated on labelled
+documents that neither learned from, and in the end their evidence is added up.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from roamledger.llm.text import BLOCK
 from roamledger.sources.store import checkpointed
 
 TEXT_DIM, PAGE_DIM = 1024, 512
+#: Gain in log-likelihood from which a view counts as knowing something (a likelihood-ratio test at 5%).
+EVIDENCE = 1.92
 #: Classes of bytes for text patterns: letters by case, digits, other bytes as themselves.
 _KINDS = bytes(
     97 if 97 <= b <= 122 else 65 if 65 <= b <= 90 else 48 if 48 <= b <= 57 else 97 if b > 127 else b for b in range(256))
@@ -80,7 +83,8 @@ def _fit(x: np.ndarray, y: np.ndarray, reg: float = 1e-4, steps: int = 200) -> n
 def _calibrate(z: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Platt scaling: the slope and shift that make log-odds of a classifier's outputs.
 
-    The slope is the best of a fixed range, so that a few documents can't make it claim certainty.
+    The slope is the best of a fixed range, so that a few documents can't make it claim certainty. It is 0 if the
+    outputs tell no more than the share of good documents does.
     """
     def loss(slope: float, shift: float) -> float:
         return float(np.logaddexp(0, np.where(y > 0, -1, 1) * (slope * z + shift)).sum())
@@ -92,80 +96,133 @@ def _calibrate(z: np.ndarray, y: np.ndarray) -> tuple[float, float]:
             low, high = (low, mid) if _sigmoid(slope * z + mid).sum() > y.sum() else (mid, high)
         return low
 
-    return min(((k, shift_for(k)) for k in (0.0, 0.1, 0.2, 0.4, 0.6, 0.8, 1.0, 1.5, 2.0)), key=lambda ks: loss(*ks))
+    nothing = 0.0, shift_for(0.0)
+    best = min(((k, shift_for(k)) for k in (0.1, 0.2, 0.4, 0.6, 0.8, 1.0, 1.5, 2.0)), key=lambda ks: loss(*ks))
+    return best if loss(*nothing) - loss(*best) > EVIDENCE else nothing
 
 
-def co_train(views: list[np.ndarray], y: np.ndarray, surest: Callable[..., np.ndarray], count: int,
-             rounds: int = 5) -> list[np.ndarray]:
-    """Weights of both views. In each round, each hands the other the ``count`` documents it is surest of, in the
-    proportion of the true labels.
+def _bounds(fit: tuple[float, float], prior: float, certainty: float) -> tuple[float, float]:
+    """The outputs up to which a calibrated view is certain of a bad document, and from which of a good one."""
+    slope, shift = fit
+    if slope <= 0:  # it does no better than the share of good documents
+        return -np.inf, np.inf
+    limit = _log_odds(certainty)
+    return (-limit - prior - shift) / slope, (limit - prior - shift) / slope
 
-    ``surest(weights, view, bad, good)`` finds them among those without a label that it hasn't given before, and
-    returns what the other view sees of them, the bad ones first.
+
+def _log_odds(p: float) -> float:
+    return float(np.log(p / (1 - p)))
+
+
+def _calibrated(views: Sequence[np.ndarray], y: np.ndarray, weights: Sequence[np.ndarray]) -> list[tuple[float, float]]:
+    """For each view, the slope and shift that turn its output into log-odds beyond those of ``y`` as a whole."""
+    base = _log_odds((y.sum() + 1) / (len(y) + 2))
+    return [(slope, shift - base) for slope, shift in (_calibrate(v @ w, y) for v, w in zip(views, weights))]
+
+
+def co_train(views: list[np.ndarray], y: np.ndarray, tune: tuple[list[np.ndarray], np.ndarray], surest: Callable[..., list[np.ndarray]],
+             count: int, share: float, certainty: float = 0.9, rounds: int = 5) -> list[np.ndarray]:
+    """Weights of both views. In each round, each hands the other up to ``count`` documents that it is certain of.
+
+    ``tune`` (views and labels) calibrates the views; a document is handed over only if its chance of being good, or
+    bad, is at least ``certainty``. ``share`` of them are good, as in all documents, if enough are certain.
+    ``surest(weights, view, bad, good, low, high)`` finds the bad ones with an output up to ``low`` and the good ones
+    from ``high`` on, among those without a label that it hasn't given before. It returns what the other view sees of
+    both, as two arrays.
     """
     sets = [(v, y) for v in views]
-    good = int(round(count * y.mean()))
-    label = np.repeat([0.0, 1.0], [count - good, good])
+    good = int(round(count * share))
+    prior = _log_odds(min(max(share, 1e-4), 1 - 1e-4))
     for _ in range(rounds if count else 0):
         weights = [_fit(*s) for s in sets]
-        for k in (0, 1):
-            found = surest(weights, k, count - good, good)
-            if len(found) < count:
-                return weights
+        handed = 0
+        for k, fit in enumerate(_calibrated(*tune, weights)):
+            low, high = _bounds(fit, prior, certainty)
+            if np.isinf(low):
+                continue
+            found = surest(weights, k, count - good, good, low, high)
             x, known = sets[1 - k]
-            sets[1 - k] = np.concatenate([x, found]), np.concatenate([known, label])
+            for label, part in enumerate(found):
+                if len(part):
+                    x, known = np.concatenate([x, part]), np.append(known, np.full(len(part), float(label)))
+                    handed += len(part)
+            sets[1 - k] = x, known
+        if not handed:
+            return weights
     return [_fit(*s) for s in sets]
 
 
-def _surest_of(rows: DataFrame, truth: DataFrame) -> Callable[..., np.ndarray]:
-    """``surest`` of ``co_train`` over all ``rows`` (id, text, page) whose id has no label. Copies count once."""
-    rows = rows.withColumn("copy", F.xxhash64("text", "page"))
+def _packed(x: np.ndarray) -> bytes:
+    """The entries of ``x`` other than 0, with their places."""
+    at = np.flatnonzero(x)
+    return at.astype("<u2").tobytes() + x[at].astype("<f2").tobytes()
+
+
+def _unpacked(data: Sequence[bytes], size: int) -> np.ndarray:
+    out = np.zeros((len(data), size))
+    for row, b in zip(out, data):
+        row[np.frombuffer(b, "<u2", len(b) // 4)] = np.frombuffer(b, "<f2", offset=len(b) // 2)
+    return out
+
+
+def _unlabelled(rows: DataFrame, truth: DataFrame) -> DataFrame:
+    """(``copy``, ``x``): both views of all ``rows`` (id, text, page) whose id has no label. Copies count once.
+
+    Texts are parsed here, once; what is stored of each is a fraction of its size.
+    """
+    def views(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield pd.DataFrame({"id": b.id, "copy": b["copy"], "x": [
+                _packed(np.concatenate([text_view(t), page_view(_values(p))])) for t, p in zip(b.text, b.page)]})
+
+    kind = rows.schema["id"].dataType.simpleString()
+    seen = rows.select(F.col("id").cast("string"), F.xxhash64("text", "page").alias("copy"), "text", "page").mapInPandas(
+        views, "id string, copy long, x binary").withColumn("id", F.col("id").cast(kind))
+    return checkpointed(seen.join(truth, "id", "left_anti").groupBy("copy").agg(F.first("x").alias("x")))
+
+
+def _surest_of(unlabelled: DataFrame) -> Callable[..., list[np.ndarray]]:
+    """``surest`` of ``co_train`` over all documents that ``_unlabelled`` returns."""
+    size = TEXT_DIM + 4 + PAGE_DIM + 1
     taken: set[int] = set()
-    last = {}
+    last: dict = {}
 
     def outputs(weights: list[np.ndarray]) -> DataFrame:
+        both = np.zeros((size, 2))
+        both[: TEXT_DIM + 4, 0], both[TEXT_DIM + 4:, 1] = weights
+
         def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for b in batches:
-                yield pd.DataFrame({"id": b.id, "copy": b["copy"], "z0": [float(text_view(t) @ weights[0]) for t in b.text],
-                                    "z1": [float(page_view(_values(p)) @ weights[1]) for p in b.page]})
+                for at in range(0, len(b), 1024):
+                    z = _unpacked(b.x.iloc[at: at + 1024], size) @ both
+                    yield pd.DataFrame({"copy": b["copy"].iloc[at: at + 1024].to_numpy(), "z0": z[:, 0], "z1": z[:, 1]})
 
-        kind = rows.schema["id"].dataType.simpleString()
-        # texts are scored where they are, so that only numbers are sent to the labels
-        scored = rows.select(F.col("id").cast("string"), "copy", "text", "page").mapInPandas(
-            score, "id string, copy long, z0 double, z1 double").withColumn("id", F.col("id").cast(kind))
-        return checkpointed(scored.join(truth, "id", "left_anti").groupBy("copy").agg(F.min("z0").alias("z0"), F.min("z1").alias("z1")))
+        return checkpointed(unlabelled.mapInPandas(score, "copy long, z0 double, z1 double"))
 
-    def surest(weights: list[np.ndarray], view: int, bad: int, good: int) -> np.ndarray:
+    def surest(weights: list[np.ndarray], view: int, bad: int, good: int, low: float, high: float) -> list[np.ndarray]:
         if last.get("weights") is not weights:
             last.update(weights=weights, scored=outputs(weights))
-        picked = []
-        for order, n in ((F.asc(f"z{view}"), bad), (F.desc(f"z{view}"), good)):
-            best = last["scored"].orderBy(order, "copy").limit(n + len(taken)).select("copy").collect()
+        z, picked = F.col(f"z{view}"), []
+        for label, (order, certain, n) in enumerate(((z.asc(), z <= low, bad), (z.desc(), z >= high, good))):
+            best = last["scored"].where(certain).orderBy(order, "copy").limit(n + len(taken)).select("copy").collect()
             new = [r[0] for r in best if r[0] not in taken][:n]
             taken.update(new)
-            picked += new
-        if len(picked) < bad + good:
-            return np.zeros((0, 1))
-        place = rows.sparkSession.createDataFrame(list(zip(picked, range(len(picked)))), "copy long, place int")
-        each = rows.join(F.broadcast(place), "copy").groupBy("place").agg(F.first(F.struct("text", "page")).alias("r"))
-
-        def other(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for b in batches:
-                x = [page_view(_values(p)) for p in b.page] if view == 0 else [text_view(t) for t in b.text]
-                yield pd.DataFrame({"place": b.place, "x": [v.astype(np.float16).tobytes() for v in x]})
-
-        got = each.select("place", "r.*").mapInPandas(other, "place int, x binary").toPandas().sort_values("place")
-        return np.stack([np.frombuffer(x, np.float16) for x in got.x]).astype(float)
+            picked += [(copy, label, i) for i, copy in enumerate(new)]
+        place = unlabelled.sparkSession.createDataFrame(picked, "copy long, label int, place int")
+        got = unlabelled.join(F.broadcast(place), "copy").toPandas().sort_values("place")
+        other = slice(TEXT_DIM + 4, None) if view == 0 else slice(TEXT_DIM + 4)
+        return [_unpacked(got.x[got.label == label], size)[:, other] for label in (0, 1)]
 
     return surest
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, page_cols: Sequence[str] = ("lang", "source", "n_chars"),
                       text_col: str = "text", id_col: str = "doc_id", label_col: str = "quality",
-                      sample_rows: int = 4000, exchanged: int = 200) -> QualityModel | None:
-    """Fits on at most ``sample_rows`` labelled documents, and on those of all others that a view is surest of.
+                      sample_rows: int = 4000, exchanged: int = 200, certainty: float = 0.9) -> QualityModel | None:
+    """Fits on at most ``sample_rows`` labelled documents, and on those of all others that a view is certain of.
 
-    In each round a view hands over ``exchanged`` documents, or one in twenty if there are few.
+    In each round a view hands over up to ``exchanged`` documents, or one in twenty if there are few, all with a
+    calibrated chance of at least ``certainty``.
 
     A document with several labels counts as good only if all say so; null labels teach nothing. Returns
     None if the sample lacks good or bad documents.
@@ -193,16 +250,14 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, page_cols: Sequence[st
     text, page, y = sample(rows.join(F.broadcast(picked), "id"), sample_rows)
     if len(set(y)) < 2:
         return None
-    others = rows.select("id").join(truth, "id", "left_anti").count()
     tune = np.arange(len(y)) % 5 == 0
     if len(set(y[tune])) < 2 or len(set(y[~tune])) < 2:
         tune = np.zeros(len(y), bool)
-    weights = co_train([text[~tune], page[~tune]], y[~tune], _surest_of(rows, truth), min(exchanged, others // 20))
-    used = tune if tune.any() else ~tune
-    odds = lambda p: float(np.log(p / (1 - p)))
-    base = odds((y[used].sum() + 1) / (used.sum() + 2))
-    fits = [_calibrate(v[used] @ w, y[used]) for v, w in zip((text, page), weights)]
-    return QualityModel(*weights, [(a, b - base) for a, b in fits], odds(min(max(share, 1e-4), 1 - 1e-4)))
+    held = tune if tune.any() else ~tune
+    others = _unlabelled(rows, truth)
+    checked = [text[held], page[held]], y[held]
+    weights = co_train([text[~tune], page[~tune]], y[~tune], checked, _surest_of(others), min(exchanged, others.count() // 20), share, certainty)
+    return QualityModel(*weights, _calibrated(*checked, weights), _log_odds(min(max(share, 1e-4), 1 - 1e-4)))
 
 
 def _values(page) -> list:

@@ -33,12 +33,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in shards of near equal size, with each one's position in its shard."""
+def document_shards(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """All documents in shards of near equal size, with each one's position in its shard.
+
+    With the same ``store_dir`` on each run, the stored slot map is edited, so that few documents change their shard.
+    """
     text = F.coalesce("text", F.lit(""))
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    slot_map = virtual_slots.SlotMap(spark, new_run_dir(spark, "shards"))
+    slot_map = virtual_slots.SlotMap(spark, store_dir or new_run_dir(spark, "shards"))
     placed = virtual_slots.assign_shards(docs, slot_map, ["doc_id"], "size", SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          F.col("position").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
@@ -83,10 +86,13 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_sequences(read_table(spark, data_dir, "documents"))
 
 
-def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds passwords, access keys and long hexadecimal strings."""
+def secret_findings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Where each document holds passwords, access keys and long hexadecimal strings.
+
+    With the same ``store_dir`` on each run, only texts that no run has seen are scanned.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    ledger = secret_ledger.Ledger(spark, new_run_dir(spark, "secrets"))
+    ledger = secret_ledger.Ledger(spark, store_dir or new_run_dir(spark, "secrets"))
     found = secret_ledger.scan_secrets(docs, ledger)
     of = lambda rule: F.size(F.filter("found", lambda f: f["rule"] == rule)).cast("long").alias(f"n_{rule}")
     spans = F.array_join(F.transform("found", lambda f: F.concat_ws(":", f["rule"], f["start"], f["end"])), ",")

@@ -80,6 +80,12 @@ def test_sample_is_even_over_labels_and_bounded(spark):
     assert 100 <= got["rare"] <= 200 and 100 <= got["common"] <= 200
 
 
+def test_rare_labels_are_sampled_however_many_there_are(spark):
+    rows = spark.range(3000).selectExpr("id", "concat('l', id % 600) as label").union(spark.range(5000).selectExpr("id", "'common'"))
+    got = {r[0] for r in balanced_priority(rows, "label", ["id"], 2400).groupBy("label").count().collect()}
+    assert len(got) > 580 and "common" in got
+
+
 @pytest.fixture(scope="module")
 def insults(spark):
     """Documents that are toxic if they hold one of two made-up insults, anywhere in the text."""
@@ -171,10 +177,12 @@ def test_the_surest_documents_come_from_the_whole_corpus_without_labelled_ones_a
                                         "struct(cast(least(id, 5999) as string) as url) as page")
     weights = [np.zeros(cotraining.TEXT_DIM + 4), np.zeros(cotraining.PAGE_DIM + 1)]
     weights[0][cotraining.TEXT_DIM + 2] = -1  # the more words, the worse
-    surest = cotraining._surest_of(rows, spark.createDataFrame([(5998, 1)], "id long, label int"))
+    surest = cotraining._surest_of(cotraining._unlabelled(rows, spark.createDataFrame([(5998, 1)], "id long, label int")))
     pages = lambda *urls: np.stack([cotraining.page_view([u]) for u in urls])
-    assert np.array_equal(surest(weights, 0, 3, 0), pages("5999", "5997", "5996"))
-    assert np.array_equal(surest(weights, 0, 1, 0), pages("5995"))
+    bad, good = surest(weights, 0, 3, 2, -0.0025, 0.0)
+    assert np.array_equal(bad, pages("5999", "5997", "5996")) and len(good) == 0
+    assert np.array_equal(surest(weights, 0, 1, 0, -0.0025, 0.0)[0], pages("5995"))
+    assert len(surest(weights, 0, 9, 0, -0.0025, 0.0)[0]) == 2  # no others are certain enough
 
 
 def test_quality_without_labels(spark, pages):
@@ -188,17 +196,31 @@ def test_each_view_learns_from_the_other():
     y = rng.integers(0, 2, 4000).astype(float)
     view = lambda: np.stack([2 * y - 1 + rng.normal(0, 0.7, 4000), *rng.normal(0, 1, (30, 4000)), np.ones(4000)], 1)
     a, b = view(), view()
-    few = slice(0, 30)
+    few, tune = slice(0, 30), slice(30, 100)
     alone = cotraining._fit(a[few], y[few])
-    left = set(range(30, 2000))
+    left = set(range(100, 2000))
 
-    def surest(weights, view, bad, good):
+    def surest(weights, view, bad, good, low, high):
         z = (a, b)[view] @ weights[view]
         order = sorted(left, key=lambda i: z[i])
-        picked = order[:bad] + order[len(order) - good:]
-        left.difference_update(picked)
-        return (b, a)[view][picked]
+        picked = [i for i in order[:bad] if z[i] <= low], [i for i in order[len(order) - good:] if z[i] >= high]
+        left.difference_update(*picked)
+        return [(b, a)[view][p] for p in picked]
 
-    both = cotraining.co_train([a[few], b[few]], y[few], surest, 98)[0]
+    both = cotraining.co_train([a[few], b[few]], y[few], ([a[tune], b[tune]], y[tune]), surest, 98, 0.5)[0]
     right = lambda w: np.mean((a[2000:] @ w > 0) == (y[2000:] > 0))
     assert right(both) > right(alone)
+
+
+def test_a_view_that_knows_nothing_hands_over_nothing():
+    rng = np.random.default_rng(1)
+    y = (rng.random(600) < 0.85).astype(float)
+    noise, telling = rng.normal(0, 1, (600, 5)), np.stack([y * 4 - 2 + rng.normal(0, 0.3, 600), np.ones(600)], 1)
+    asked = []
+
+    def surest(weights, view, *_):
+        asked.append(view)
+        return [np.zeros((0, 5))] * 2
+
+    cotraining.co_train([telling[:300], noise[:300]], y[:300], ([telling[300:], noise[300:]], y[300:]), surest, 50, 0.85)
+    assert asked == [0]

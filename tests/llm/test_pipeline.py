@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -44,3 +45,15 @@ def test_run_packs_what_is_left(spark, folder):
     ids = {p.id for r in sequences for p in r.pieces}
     assert ids == {*range(60), 105, None}
     assert not any("hunter2222" in r.text for r in sequences)
+
+
+def test_documents_of_unknown_languages_stay(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    assert docs.count() - kept.count() == 2 and kept.where("text is null or doc_id = 103").count() == 0
+
+
+def test_no_documents_give_no_sequences(spark, folder, tmp_path):
+    spark.read.parquet(f"{folder}/documents.parquet").limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{folder}/benchmark.parquet").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
