@@ -14,16 +14,17 @@ from roamledger.llm import decontamination, language_id, packing, secret_ledger,
 from roamledger.sources.store import new_run_dir
 from roamledger.sources.tables import read_table
 
-#: Documents whose language is less sure are left out. Texts that mix two languages of the corpus stay above this.
-LEAST_SURE = 0.3
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose text is in one of the languages of the corpus; those without letters go."""
+    """Documents whose text has a language; those without letters go.
+
+    If no document tells its language, there is none to learn, and all with letters stay.
+    """
     model = language_id.fit_language_model(docs)
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_language", language_id.language_of(model, F.col("text")))
-    return found.where((F.col("_language.lang") != language_id.UNDETERMINED) & (F.col("_language.score") >= LEAST_SURE)
-                       ).drop("_language")
+    return found.where(F.col("_language.lang") != language_id.UNDETERMINED).drop("_language")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
