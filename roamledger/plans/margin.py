@@ -17,6 +17,7 @@ from roamledger.functions import digits_only
 from roamledger.operators import clean, dimensions, reconcile, usage
 from roamledger.operators.assignment import assign_costs
 from roamledger.operators.incremental import update_backlog
+from roamledger.operators.sku_recovery import recover_skus
 from roamledger.plans.ledger import Ledger
 from roamledger.sources.sinks import write_bundle
 from roamledger.sources.store import TableStore, checkpointed, new_run_dir
@@ -164,6 +165,11 @@ def order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).orders
 
 
+def sku_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely SKU of every exported order whose own is missing or unusable, from similar product names."""
+    return recover_skus(Tables(spark, data_dir).order_export)
+
+
 def legacy_order_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Historical orders, one row per (invoice, sim_id)."""
     return _run(spark, data_dir).legacy
