@@ -308,6 +308,7 @@ def margin_run(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     written table (name, folder, rows).
     """
     run = _run(spark, data_dir)
+    run.area_mb = checkpointed(run.area_mb)  # two of the tables need it, and it joins all usage
     stamp = "run"
     out = new_run_dir(spark, "margin-run")
     store = TableStore(spark, store_dir or new_run_dir(spark, "backlog"))

@@ -55,6 +55,8 @@ class Reporting:
     def bi_tables(self) -> dict[str, DataFrame]:
         """The BI export: eleven report tables (country usage appears twice, as in the workbook)."""
         led = self.led
+        # few rows that many tables join; without this, each would read all usage again
+        led.area_labels, led.sim_area = checkpointed(led.area_labels), checkpointed(led.sim_area)
         by_country = reports.usage_by_country(self.allocated, led.area_labels)
         rates = reconcile.commission_rates(led.spark)
         return {
@@ -214,7 +216,7 @@ def fact_repair_upsert(spark: SparkSession, data_dir: str, cutoff: str = FACT_CU
     """Store facts of subscriptions started before the cutoff, then upsert facts of all subscriptions."""
     led = Ledger(spark, data_dir)
     store = TableStore(spark, new_run_dir(spark, "fact-store"))
-    batch = _costed(led)
+    batch = checkpointed(_costed(led))  # both upserts read it
     first = batch.filter(F.col("start_ts") < F.lit(cutoff).cast("date").cast("timestamp_ntz"))
     store.write("facts", repair_upsert(None, first))
     store.write("facts", repair_upsert(store.read("facts"), batch))
