@@ -84,7 +84,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "v
     Every vector is indexed. The index is kept in parts of about ``shard_rows`` distinct vectors; each part computes
     exact scores for the ``rerank`` share of its vectors that rank best, 20 ``k`` at least.
     Equal vectors are indexed once, with their ``k`` + 1 smallest ids, which are all that ties can let through. Pivots
-    come from a sample of fixed size. Queries are sent to the parts ``query_rows`` at a time.
+    come from a sample of fixed size. Queries are sent in rows of ``query_rows``; each part's task holds all of them.
     """
     clean = lambda df: df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("x")
                                  ).where(F.col("id").isNotNull() & usable(F.col("x")))
