@@ -193,6 +193,35 @@ def curve_score(days: Column, quota: Column, tiers: Mapping[str, float] = config
     )
 
 
+#: The fallback curves by quota token, each a line in its own measure of the days.
+CURVES = {"fixed": None, "unlimited": ["UNL"], "daily_small": ["500", "800"], "daily_large": ["1", "15", "2", "3", "5"]}
+
+
+def _on_curve(df: DataFrame) -> DataFrame:
+    """Rows whose ``quota`` and ``days`` lie on a fallback curve, with its name and ``x``, in which it is a line."""
+    curve = F.when(F.col("quota").endswith("GB"), "fixed")
+    for name, quotas in CURVES.items():
+        curve = curve if quotas is None else curve.when(F.col("quota").isin(quotas), name)
+    d = F.col("days").cast("double")
+    x = F.when(F.col("curve") == "fixed", 1.0 / (d + 5.0)).when(F.col("curve") != "unlimited", d).when(d > 0, 1.0 / F.sqrt(d))
+    return df.withColumn("curve", curve).withColumn("x", x).filter("curve is not null and x is not null")
+
+
+def fit_curves(targets: DataFrame, later: DataFrame) -> DataFrame:
+    """The fallback curves fitted to package scores by least squares, and how far they and the fixed ones lie from later usage.
+
+    ``later`` holds facts with ``ratio``, ``days`` and ``quota``. A line needs packages of two different lengths.
+    """
+    line = F.count_distinct("x") > 1
+    fits = _on_curve(targets).groupBy("curve").agg(
+        F.count(F.lit(1)).alias("packages"), F.when(line, F.regr_intercept("score", "x")).alias("intercept"), F.when(line, F.regr_slope("score", "x")).alias("slope"))
+    graded = _on_curve(later).join(F.broadcast(fits), "curve")  # four rows at most
+    errors = graded.groupBy("curve").agg(
+        F.count(F.lit(1)).alias("facts"), F.avg(F.abs(F.col("intercept") + F.col("slope") * F.col("x") - F.col("ratio"))).alias("mae_fitted"),
+        F.avg(F.abs(curve_score(F.col("days"), F.col("quota")) - F.col("ratio"))).alias("mae_fixed"))
+    return fits.join(errors, "curve", "left").fillna(0, ["facts"])
+
+
 def impute_scores(grid: DataFrame, pools: DataFrame, nearest: DataFrame, destinations: DataFrame,
                   min_exact: int = config.MIN_SAMPLE_EXACT,
                   confidence: Mapping[str, float] = config.CONFIDENCE) -> DataFrame:
