@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamledger.llm import collocations, cotraining, decontamination, exact_dedup, language_id, lm_score, packing
-from roamledger.llm import permutation_index, secret_ledger, simhash, toxicity, virtual_slots, whitening
+from roamledger.llm import permutation_index, secret_ledger, sequence_lengths, simhash, toxicity, virtual_slots, whitening
 from roamledger.llm.sampling import fold
 from roamledger.sources.store import new_run_dir
 from roamledger.sources.tables import read_table
@@ -86,6 +86,11 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_sequences(read_table(spark, data_dir, "documents"))
 
 
+def sequence_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Padding and cost of training sequences of several lengths, to choose those that packing may use."""
+    return sequence_lengths.compare_lengths(read_table(spark, data_dir, "documents"))
+
+
 def secret_findings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Where each document holds passwords, access keys and long hexadecimal strings.
 
