@@ -7,6 +7,7 @@ back to all paths that hold or held the content. Everything here is Spark SQL ex
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from roamledger.sources.store import TableStore
 
 FINDING = "struct<rule:string,start:int,end:int>"
+#: Findings of one text are listed in chunks of this size, since adding to a list copies it.
+CHUNK = 512
 
 
 @dataclass(frozen=True)
@@ -45,6 +48,16 @@ def content_id(text: Column) -> Column:
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once, however often and in whatever loops ``use`` has it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _in_chunks(items: Column) -> Column:
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(CHUNK)),
+                       lambda at: F.slice(items, at, CHUNK))
+
+
 def findings(text: Column, rule: Rule) -> Column:
     """array<struct<rule, start, end>> of a rule's matches in a text; code points from 0, end not included.
 
@@ -55,7 +68,7 @@ def findings(text: Column, rule: Rule) -> Column:
     gaps = F.split(text, rule.pattern, -1)
     parts = F.arrays_zip(F.transform(gaps, F.length).alias("gap"), F.transform(matches, F.length).alias("size"),
                          F.transform(kept, F.length).alias("kept"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{FINDING}>").alias("found"))
+    none = F.array().cast(f"array<{FINDING}>")
 
     def place(done: Column, part: Column) -> Column:
         at = done["at"] + part["gap"]
@@ -64,8 +77,13 @@ def findings(text: Column, rule: Rule) -> Column:
         found = F.when(part["kept"] >= rule.keep[1], F.concat(done["found"], hit)).otherwise(done["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
-    spans = F.aggregate(parts, start, place, lambda done: done["found"])
-    return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(f"array<{FINDING}>"))
+    def place_chunk(done: Column, chunk: Column) -> Column:
+        return F.aggregate(chunk, F.struct(done["at"].alias("at"), none.alias("found")), place, lambda new: F.struct(
+            new["at"].alias("at"), F.concat(done["found"], F.array(new["found"])).alias("found")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{FINDING}>>").alias("found"))
+    spans = _once(parts, lambda p: F.aggregate(_in_chunks(p), start, place_chunk, lambda done: F.flatten(done["found"])))
+    return F.when(text.rlike(rule.pattern), spans).otherwise(none)
 
 
 class Ledger:
@@ -130,12 +148,23 @@ def scan_secrets(docs: DataFrame, ledger: Ledger, text_col: str = "text", path_c
 
 def redacted(text: Column, found: Column, mark: str = "[secret]") -> Column:
     """``text`` with each found span replaced by ``mark``; spans that overlap are replaced as one."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def cut(done: Column, f: Column) -> Column:
-        apart = f["start"] >= done["at"]
-        between = F.when(apart, F.concat(F.substring(text, done["at"] + 1, f["start"] - done["at"]), F.lit(mark)))
-        return F.struct(F.greatest(done["at"], f["end"]).alias("at"),
-                        F.concat(done["out"], F.coalesce(between, F.lit(""))).alias("out"))
-
-    return F.aggregate(found, start, cut, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    strings = F.array().cast("array<string>")
+
+    def cut_chunk(done: Column, chunk: Column) -> Column:
+        # only the stretch of text that the chunk's spans reach is searched for each of them
+        reach = F.greatest(done["at"], F.array_max(F.transform(chunk, lambda f: f["end"])))
+        start = F.struct(done["at"].alias("at"), F.substring(text, done["at"] + 1, reach - done["at"]).alias("near"),
+                         strings.alias("out"))
+
+        def cut(new: Column, f: Column) -> Column:
+            between = F.substring(new["near"], new["at"] - done["at"] + 1, f["start"] - new["at"])
+            out = F.when(f["start"] >= new["at"], F.concat(new["out"], F.array(F.concat(between, F.lit(mark)))))
+            return F.struct(F.greatest(new["at"], f["end"]).alias("at"), new["near"].alias("near"),
+                            F.coalesce(out, new["out"]).alias("out"))
+
+        return F.aggregate(chunk, start, cut, lambda new: F.struct(
+            new["at"].alias("at"), F.concat(done["out"], F.array(F.array_join(new["out"], ""))).alias("out")))
+
+    start = F.struct(F.lit(0).alias("at"), strings.alias("out"))
+    return _once(found, lambda spans: F.aggregate(_in_chunks(spans), start, cut_chunk, lambda done: F.concat(
+        F.array_join(done["out"], ""), F.substring(text, done["at"] + 1, F.length(text)))))
