@@ -28,6 +28,8 @@ RERANK = 0.4
 CHOICE = 8
 SHARD_ROWS = 16_384
 QUERY_ROWS = 1024
+#: Blocks of ``QUERY_ROWS`` queries that one task holds.
+TASK_BLOCKS = 64
 
 
 def usable(vector: Column) -> Column:
@@ -75,7 +77,7 @@ def footrule(postings: list[tuple[np.ndarray, np.ndarray]], query: np.ndarray, r
 
 def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
            pivots: int = PIVOTS, places: int = PLACES, rerank: float = RERANK, shard_rows: int = SHARD_ROWS,
-           query_rows: int = QUERY_ROWS) -> DataFrame:
+           query_rows: int = QUERY_ROWS, task_blocks: int = TASK_BLOCKS) -> DataFrame:
     """(query_id, rank, id, score) of the ``k`` found vectors with the largest inner product for each query.
 
     A query's own id is no candidate. Ties go to the smaller id. Vectors that are null, zero, of another length than
@@ -84,7 +86,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "v
     Every vector is indexed. The index is kept in parts of about ``shard_rows`` distinct vectors; each part computes
     exact scores for the ``rerank`` share of its vectors that rank best, 20 ``k`` at least.
     Equal vectors are indexed once, with their ``k`` + 1 smallest ids, which are all that ties can let through. Pivots
-    come from a sample of fixed size. Queries are sent in rows of ``query_rows``; each part's task holds all of them.
+    come from a sample of fixed size. Queries are sent in blocks of about ``query_rows``. A task searches one part for
+    about ``task_blocks`` of them, so its memory stays bounded; with more queries, each part goes to several tasks.
     """
     clean = lambda df: df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("x")
                                  ).where(F.col("id").isNotNull() & usable(F.col("x")))
@@ -108,8 +111,11 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "v
     blocked = asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(
         F.collect_list("id").alias("id"), F.flatten(F.collect_list("x")).alias("x"))
 
-    index = distinct.withColumn("shard", F.pmod("same", F.lit(shards)).cast("int"))
-    tasks = blocked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    turns = -(-blocks // task_blocks)
+    index = (distinct.withColumn("shard", F.pmod("same", F.lit(shards)).cast("int"))
+             .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1)))))
+    tasks = (blocked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+             .withColumn("turn", F.pmod("block", F.lit(turns)).cast("int")))
 
     def find(_, part: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
         if part.empty or blocks.empty:
@@ -138,7 +144,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "v
                 found += [(query, i, -s) for s, i in hits]
         return pd.DataFrame(found, columns=["query_id", id_col, "score"])
 
-    found = index.groupBy("shard").cogroup(tasks.groupBy("shard")).applyInPandas(
+    found = index.groupBy("shard", "turn").cogroup(tasks.groupBy("shard", "turn")).applyInPandas(
         find, f"query_id long, {id_col} long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), id_col)
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
