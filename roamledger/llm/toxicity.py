@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from roamledger.llm.sampling import balanced_priority, lowest
 from roamledger.llm.text import ALNUM, word_hash, word_hashes
+from roamledger.sources.store import checkpointed
 
 #: Common words that tell languages apart. Texts without any of them share one more threshold.
 COMMON_WORDS = {
@@ -73,10 +74,11 @@ def _buckets(words: np.ndarray) -> np.ndarray:
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id",
-                       label_col: str = "toxic", sample_rows: int = 8000, min_docs: int = 3,
-                       epochs: int = 6) -> ToxicityModel | None:
+                       label_col: str = "toxic", sample_rows: int = 8000, sample_bytes: int = 256 << 20,
+                       min_docs: int = 3, epochs: int = 6) -> ToxicityModel | None:
     """Trains on at most ``sample_rows`` labelled documents, as many toxic ones as others if there are, and sets
-    the thresholds on all other labelled documents.
+    the thresholds on all other labelled documents. The sample is made of whole texts and ends before their words take
+    more than ``sample_bytes`` (4 for each word), which bounds the memory for training.
 
     A document with several labels counts as toxic if one of them says so; null labels and labels
     without a document teach nothing. Words of fewer than ``min_docs`` sampled documents share one
@@ -96,8 +98,11 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, text_col: str = "text
                                 "words": [_buckets(w).tobytes() for w in words]})
 
     # the sample has a fixed bound, so it is sent to the documents, which stay where they are
-    rows = lowest(texts.join(F.broadcast(picked), "id").select("id", "text", "label", "priority")
-                  .mapInPandas(hashed, f"{kind}, label int, priority double, words binary"), sample_rows).toPandas()
+    sample = checkpointed(texts.join(F.broadcast(picked), "id").select("id", "text", "label", "priority")
+                          .mapInPandas(hashed, f"{kind}, label int, priority double, words binary"))
+    sizes = lowest(sample.select("id", "priority", F.octet_length("words").alias("size")), sample_rows).toPandas()
+    fits = sizes.priority[sizes["size"].cumsum() <= sample_bytes]
+    rows = lowest(sample.where(F.col("priority") <= float(fits.max() if len(fits) else -1)), sample_rows).toPandas()
     if rows.label.nunique() < 2:
         return None
     x = [np.frombuffer(b, np.int32) for b in rows.words]
