@@ -3,6 +3,7 @@
 import re
 
 from roamledger.operators import usage
+from roamledger.sources.store import materialised
 
 
 def test_repeats_are_dropped_and_readings_attributed_in_one_shuffle(spark):
@@ -17,3 +18,9 @@ def test_repeats_are_dropped_and_readings_attributed_in_one_shuffle(spark):
     plan = used._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2  # the readings and the plans
     assert "SortAggregate" not in plan
+
+
+def test_stored_tables_are_read_by_column(spark):
+    stored = materialised(spark.sql("select 1 a, 'text' b, cast(null as timestamp_ntz) c"))
+    assert [tuple(r) for r in stored.collect()] == [(1, "text", None)]
+    assert "ReadSchema: struct<a:int>" in stored.select("a")._jdf.queryExecution().executedPlan().toString()
