@@ -50,7 +50,7 @@ class PriceRun:
 
     @cached_property
     def package_rates(self) -> DataFrame:
-        return pricing.package_rates(self.led.area_usage, self.led.area_rates, self.led.rates)
+        return pricing.package_rates(self.led.area_usage, self.led.used_area_rates, self.led.rates)
 
     @cached_property
     def destination_rates(self) -> DataFrame:
@@ -94,7 +94,7 @@ class PriceRun:
 
 
 def _run(spark: SparkSession, data_dir: str) -> PriceRun:
-    return PriceRun(Scoring(Ledger(spark, data_dir, keep_daily=True)))
+    return PriceRun(Scoring(Ledger(spark, data_dir)))
 
 
 def _prices(df: DataFrame) -> DataFrame:
@@ -190,7 +190,7 @@ def price_book_diff(spark: SparkSession, data_dir: str, cutoff: str = "2026-01-0
     store = TableStore(spark, store_dir or new_run_dir(spark, "price-versions"))
     numbers = []
     for before in (cutoff, None):
-        led = Ledger(spark, data_dir, keep_daily=True)
+        led = Ledger(spark, data_dir)
         if before is not None:
             led.subscriptions = led.subscriptions.where(F.col("start_ts") < F.lit(before).cast("date").cast("timestamp_ntz"))
         run = PriceRun(Scoring(led))

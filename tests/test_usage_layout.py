@@ -20,6 +20,38 @@ def test_repeats_are_dropped_and_readings_attributed_in_one_shuffle(spark):
     assert "SortAggregate" not in plan
 
 
+def test_usage_is_summed_by_day_where_it_was_attributed(spark):
+    readings = spark.sql("""select '1' sim_id, area, ts, to_date(ts) usage_date, mb usage_mb from values
+        ('x', timestamp_ntz'2025-08-01 07:00:00', 2d), ('x', timestamp_ntz'2025-08-01 09:00:00', 3d),
+        ('x', timestamp_ntz'2025-08-01 10:00:00', 4d), ('y', timestamp_ntz'2025-08-20 10:00:00', 5d),
+        ('y', timestamp_ntz'2025-08-21 10:00:00', 6d) as t(area, ts, mb)""").localCheckpoint()
+    plans = spark.sql("""select '1' sim_id, 'A' package, timestamp_ntz'2025-08-01 08:00:00' start_ts,
+        timestamp_ntz'2025-08-20 08:00:00' end_ts, 1024L quota_mb""").localCheckpoint()
+    by_day = usage.usage_by_day(usage.readings_by_sim(readings), plans.hint("merge"))
+    assert sorted((r.area, r.usage_mb, r.outside_mb) for r in by_day.collect()) == [("x", 7.0, 2.0), ("y", None, 5.0)]
+    assert [(r.area, r.usage_mb, r.month) for r in usage.attributed_daily(by_day).collect()] == [("x", 7.0, "2025-Aug")]
+    plan = by_day._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2  # the readings and the plans
+
+
+def test_facts_get_their_cost_in_the_same_pass(spark):
+    plans = usage.trim_overlaps(spark.sql("""select sim_id, package, timestamp_ntz'2025-08-01 08:00:00' start_ts,
+        timestamp_ntz'2025-08-09 08:00:00' end_ts, 1024L quota_mb, 9 span_days
+        from values ('1', 'A'), ('1', 'B'), ('2', 'A'), (null, 'A') as t(sim_id, package)""")).localCheckpoint()
+    readings = spark.sql("""select '1' sim_id, area, ts, to_date(ts) usage_date, 512d usage_mb from values
+        ('x', timestamp_ntz'2025-08-02 07:00:00'), ('y', timestamp_ntz'2025-08-02 09:00:00') as t(area, ts)""")
+    daily = usage.attributed_daily(usage.usage_by_day(usage.readings_by_sim(readings), plans)).localCheckpoint()
+    catalog = spark.sql("select package, 'fixed' fact_type, 'G' grp from values ('A'), ('B') as t(package)")
+    facts = usage.costed_facts(plans, daily.selectExpr("*", "4d cny_per_gb"), catalog, fx=2000.0)
+    got = {(r.sim_id, r.package): (r.usage_mb, r.active_days, r.areas, r.cost_cny, r.cost_idr) for r in facts.collect()}
+    assert got == {("1", "A"): (0.0, 0, [], 4.0, 8000.0), ("1", "B"): (1024.0, 1, ["x", "y"], 4.0, 8000.0),
+                   ("2", "A"): (0.0, 0, [], 0.0, 0.0), (None, "A"): (0.0, 0, [], 0.0, 0.0)}
+    assert sorted(facts.drop("cost_cny", "cost_idr").collect(), key=str) == sorted(
+        usage.subscription_facts(plans, daily, catalog).collect(), key=str)
+    plan = facts._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("collect_set(area") and len(re.findall(r"partial_sum", plan)) == 2  # one pass for use and cost
+
+
 def test_stored_tables_are_read_by_column(spark):
     stored = materialised(spark.sql("select 1 a, 'text' b, cast(null as timestamp_ntz) c"))
     assert [tuple(r) for r in stored.collect()] == [(1, "text", None)]
