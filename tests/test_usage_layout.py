@@ -2,7 +2,7 @@
 
 import re
 
-from roamledger.operators import usage
+from roamledger.operators import reconcile, usage
 from roamledger.sources.store import materialised
 
 
@@ -56,3 +56,15 @@ def test_stored_tables_are_read_by_column(spark):
     stored = materialised(spark.sql("select 1 a, 'text' b, cast(null as timestamp_ntz) c"))
     assert [tuple(r) for r in stored.collect()] == [(1, "text", None)]
     assert "ReadSchema: struct<a:int>" in stored.select("a")._jdf.queryExecution().executedPlan().toString()
+
+
+def _steps(df):
+    return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+
+
+def test_shares_of_areas_are_found_in_one_pass(spark):
+    mb = spark.sql("""select '1' sim_id, 'A' package, area, mb usage_mb from values ('x', 3d), ('y', 1d) as t(area, mb)""").localCheckpoint()
+    rates = spark.sql("select 'x' area, 1024d cny_per_gb").localCheckpoint()
+    shares = reconcile.area_shares(mb, rates)
+    assert sorted((r.area, r.cost_cny, r.share) for r in shares.collect()) == [("x", 3.0, 75.0), ("y", None, 25.0)]
+    assert len(re.findall(r"\w+Join", _steps(shares))) == 1  # the rates only
