@@ -62,6 +62,15 @@ def _steps(df):
     return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
 
 
+def test_readings_are_attributed_without_sorting(spark):
+    plans = spark.sql("""select '1' sim_id, 'A' package, timestamp_ntz'2025-08-01 08:00:00' start_ts,
+        timestamp_ntz'2025-08-20 08:00:00' end_ts, 1024L quota_mb""").localCheckpoint()
+    readings = plans.selectExpr("sim_id", "'x' area", "start_ts ts", "date'2025-08-01' usage_date", "2d usage_mb").localCheckpoint()
+    by_day = usage.usage_by_day(usage.readings_by_sim(readings), plans)
+    assert [(r.usage_mb, r.outside_mb) for r in by_day.collect()] == [(2.0, None)]
+    assert "Sort" not in _steps(by_day)
+
+
 def test_shares_of_areas_are_found_in_one_pass(spark):
     mb = spark.sql("""select '1' sim_id, 'A' package, area, mb usage_mb from values ('x', 3d), ('y', 1d) as t(area, mb)""").localCheckpoint()
     rates = spark.sql("select 'x' area, 1024d cny_per_gb").localCheckpoint()
