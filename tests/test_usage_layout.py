@@ -71,6 +71,16 @@ def test_readings_are_attributed_without_sorting(spark):
     assert "Sort" not in _steps(by_day)
 
 
+def test_usage_and_cost_are_summed_without_sorting(spark):
+    plans = spark.sql("""select '1' sim_id, 'A' package, timestamp_ntz'2025-08-01 08:00:00' start_ts,
+        timestamp_ntz'2025-08-09 08:00:00' end_ts, 1024L quota_mb, 9 span_days""").localCheckpoint()
+    priced = plans.selectExpr("*", "'x' area", "date'2025-08-02' usage_date", "512d usage_mb", "4d cny_per_gb").localCheckpoint()
+    catalog = spark.sql("select 'A' package, 'fixed' fact_type, 'G' grp").localCheckpoint()
+    facts = usage.costed_facts(plans, priced, catalog).select("sim_id", "package", "usage_mb", "cost_cny")
+    assert [tuple(r) for r in facts.collect()] == [("1", "A", 512.0, 2.0)]
+    assert "SortAggregate" not in _steps(facts) and "ObjectHashAggregate" not in _steps(facts)
+
+
 def test_shares_of_areas_are_found_in_one_pass(spark):
     mb = spark.sql("""select '1' sim_id, 'A' package, area, mb usage_mb from values ('x', 3d), ('y', 1d) as t(area, mb)""").localCheckpoint()
     rates = spark.sql("select 'x' area, 1024d cny_per_gb").localCheckpoint()
