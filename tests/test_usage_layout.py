@@ -81,6 +81,17 @@ def test_usage_and_cost_are_summed_without_sorting(spark):
     assert "SortAggregate" not in _steps(facts) and "ObjectHashAggregate" not in _steps(facts)
 
 
+def test_active_days_of_long_plans_are_counted_without_collecting_dates(spark):
+    plans = spark.sql("""select '1' sim_id, 'A' package, timestamp_ntz'2025-01-01 08:00:00' start_ts,
+        timestamp_ntz'2025-12-31 08:00:00' end_ts, 1024L quota_mb, 365 span_days""").localCheckpoint()
+    daily = plans.selectExpr("*", "explode(sequence(date'2025-01-01', date'2025-12-31', interval 3 days)) usage_date").selectExpr(
+        "*", "explode(array('y', 'x')) area", "1d usage_mb").localCheckpoint()
+    catalog = spark.sql("select 'A' package, 'fixed' fact_type, 'G' grp").localCheckpoint()
+    facts = usage.subscription_facts(plans, daily, catalog)
+    assert [(r.active_days, r.areas, r.usage_mb) for r in facts.collect()] == [(122, ["x", "y"], 244.0)]
+    assert "ObjectHashAggregate" not in _steps(facts.select("sim_id", "active_days"))
+
+
 def test_shares_of_areas_are_found_in_one_pass(spark):
     mb = spark.sql("""select '1' sim_id, 'A' package, area, mb usage_mb from values ('x', 3d), ('y', 1d) as t(area, mb)""").localCheckpoint()
     rates = spark.sql("select 'x' area, 1024d cny_per_gb").localCheckpoint()
