@@ -2,6 +2,7 @@
 
 import re
 
+from roamledger.functions import strip_quote, strip_text
 from roamledger.operators import reconcile, usage
 from roamledger.sources.store import materialised
 
@@ -98,3 +99,10 @@ def test_shares_of_areas_are_found_in_one_pass(spark):
     shares = reconcile.area_shares(mb, rates)
     assert sorted((r.area, r.cost_cny, r.share) for r in shares.collect()) == [("x", 3.0, 75.0), ("y", None, 25.0)]
     assert len(re.findall(r"\w+Join", _steps(shares))) == 1  # the rates only
+
+
+def test_text_is_trimmed_without_patterns(spark):
+    rows = spark.sql("select decode(unhex('090A0B0C0D20'), 'utf-8') s").selectExpr("concat(s, \"''a' b\", s) t", "s blank")
+    rows = rows.select(strip_text("t").alias("text"), strip_quote("t").alias("id"), strip_text("blank").alias("none"))
+    assert [tuple(r) for r in rows.collect()] == [("''a' b", "a' b", "")]
+    assert "regexp" not in _steps(rows)
