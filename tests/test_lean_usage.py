@@ -1,6 +1,9 @@
 """Jobs read, attribute and store only what they return. All rows are made up."""
 
+from types import SimpleNamespace
+
 from roamledger.operators import clean, usage
+from roamledger.plans.margin import MarginRun
 
 
 def _plan(df):
@@ -44,3 +47,12 @@ def test_costs_from_usage_by_area_are_those_of_facts(spark):
     for grain in (by_area, daily):
         costs = usage.plan_costs(plans, grain.selectExpr("*", "4d cny_per_gb"))
         assert sorted(map(str, costs.collect())) == sorted(map(str, facts.select(costs.columns).collect()))
+
+
+def test_a_margin_summary_is_built_without_usage_by_area(spark):
+    run = MarginRun(SimpleNamespace(spark=spark, data_dir="none"))
+    run.margins = spark.sql("""select 'i' invoice, '2025-Aug' month, 'GK-A' sku, 10d price, 1d commission, 9d net, 4d cost_idr,
+        5d margin, 0.5d margin_pct, 'good' margin_class""")
+    run.routed = spark.sql("select 'j' invoice, '2' sim_id, false accepted, 'NO_ORDER_DATA' reason")
+    found = {r.month: (r.margin, r.exceptions) for r in run.summaries()["margin_by_month"]().collect()}
+    assert found == {"2025-Aug": (5.0, None), "TOTAL": (5.0, 1)}
