@@ -13,12 +13,12 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamledger.operators import pricing
+from roamledger.operators import pricing, usage
 from roamledger.operators.audit import price_changes
 from roamledger.operators.consistent_prices import consistent_prices
 from roamledger.plans.ledger import Ledger
 from roamledger.plans.scoring import Scoring
-from roamledger.sources.store import TableStore, checkpointed, new_run_dir
+from roamledger.sources.store import TableStore, checkpointed, materialised, new_run_dir
 from roamledger.sources.tables import Tables
 
 STAGES = [
@@ -182,6 +182,20 @@ def price_book_build(spark: SparkSession, data_dir: str, store_dir: str | None =
 STEP_NAMES = [{"ladder_restacking": "ladder_stacking_2", "duration_resmoothing": "duration_smoothing_2"}.get(n, n) for n, _ in STAGES]
 
 
+def _before_and_all(spark: SparkSession, data_dir: str, cutoff: str) -> tuple[Ledger, Ledger]:
+    """Ledgers of the subscriptions started before the cutoff and of all, with usage attributed to both at once.
+
+    Most intervals are the same in both; only a SIM's last one before the cutoff may end later without its successor.
+    """
+    early, full = Ledger(spark, data_dir), Ledger(spark, data_dir)
+    early.subscriptions = full.subscriptions.where(F.col("start_ts") < F.lit(cutoff).cast("date").cast("timestamp_ntz"))
+    rows = early.intervals.withColumn("early", F.lit(True)).union(full.intervals.withColumn("early", F.lit(False)))
+    plans = rows.groupBy(*full.intervals.columns).agg(F.bool_or("early").alias("in_early"), F.bool_or(~F.col("early")).alias("in_full"))
+    held = materialised(usage.usage_by_day(full.readings, plans, full.bucket_days, keep=["in_early", "in_full"]))
+    early.by_day, full.by_day = (held.where(c).drop("in_early", "in_full") for c in ("in_early", "in_full"))
+    return early, full
+
+
 def price_book_diff(spark: SparkSession, data_dir: str, cutoff: str = "2026-01-01", store_dir: str | None = None) -> DataFrame:
     """What changed between the price book of subscriptions started before the cutoff and that of all, and which step did it.
 
@@ -189,10 +203,7 @@ def price_book_diff(spark: SparkSession, data_dir: str, cutoff: str = "2026-01-0
     """
     store = TableStore(spark, store_dir or new_run_dir(spark, "price-versions"))
     numbers = []
-    for before in (cutoff, None):
-        led = Ledger(spark, data_dir)
-        if before is not None:
-            led.subscriptions = led.subscriptions.where(F.col("start_ts") < F.lit(before).cast("date").cast("timestamp_ntz"))
+    for led in _before_and_all(spark, data_dir, cutoff):
         run = PriceRun(Scoring(led))
         store.write("price_steps", run.steps())
         store.write("price_book", run.book)

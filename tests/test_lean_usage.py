@@ -49,6 +49,15 @@ def test_costs_from_usage_by_area_are_those_of_facts(spark):
         assert sorted(map(str, costs.collect())) == sorted(map(str, facts.select(costs.columns).collect()))
 
 
+def test_usage_is_attributed_to_two_sets_of_intervals_at_once(spark):
+    plans = spark.sql("""select '1' sim_id, 'A' package, timestamp_ntz'2025-08-01 08:00:00' start_ts, e end_ts, 1024L quota_mb, old, new
+        from values (timestamp_ntz'2025-08-20 08:00:00', true, false), (timestamp_ntz'2025-08-04 08:00:00', false, true) as t(e, old, new)""")
+    readings = spark.sql("""select '1' sim_id, 'x' area, ts, to_date(ts) usage_date, 1d usage_mb from values
+        (timestamp_ntz'2025-08-02 10:00:00'), (timestamp_ntz'2025-08-06 10:00:00') as t(ts)""")
+    held = usage.usage_by_day(usage.readings_by_sim(readings), plans, keep=["old", "new"])
+    assert sorted((r.usage_date.day, r.old, r.new) for r in held.collect()) == [(2, False, True), (2, True, False), (6, True, False)]
+
+
 def test_a_margin_summary_is_built_without_usage_by_area(spark):
     run = MarginRun(SimpleNamespace(spark=spark, data_dir="none"))
     run.margins = spark.sql("""select 'i' invoice, '2025-Aug' month, 'GK-A' sku, 10d price, 1d commission, 9d net, 4d cost_idr,
