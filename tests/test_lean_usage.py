@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 from roamledger.operators import clean, usage
 from roamledger.plans.margin import MarginRun
+from roamledger.plans.reporting import Reporting
 
 
 def _plan(df):
@@ -58,6 +59,12 @@ def test_usage_is_attributed_to_two_sets_of_intervals_at_once(spark):
     assert sorted((r.usage_date.day, r.old, r.new) for r in held.collect()) == [(2, False, True), (2, True, False), (6, True, False)]
 
 
+def test_a_report_is_built_without_what_others_need(spark):
+    report = Reporting(ledger=None)
+    report.segmented = spark.sql("select '1' sim_id, 'Lite' tier, 10d usage_pct, 2048d cost_idr, 1024L quota_mb")
+    assert [(r.tier, r.sims, r.cost_per_quota_gb) for r in report.bi_tables()["quota_tier_report"]().collect()] == [("Lite", 1, 2048.0)]
+
+
 def test_a_margin_summary_is_built_without_usage_by_area(spark):
     run = MarginRun(SimpleNamespace(spark=spark, data_dir="none"))
     run.margins = spark.sql("""select 'i' invoice, '2025-Aug' month, 'GK-A' sku, 10d price, 1d commission, 9d net, 4d cost_idr,
